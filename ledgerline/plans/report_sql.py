@@ -6,6 +6,7 @@ Each constant is a self-contained statement over the tables ``applications``,
 """
 
 from ..functions.codes import MONTH_NAMES, MONTH_ORDER
+from ..schema import APPLICATION_SCHEMA, REQUIRED_COLUMNS
 
 # The cleanse filter: every required column present and not the text NULL.
 KEPT_PREDICATE = """(
@@ -73,11 +74,13 @@ AGE_BAND_SUMMARY_SQL = f"""
 WITH c AS ({CLEANSE_CREDIT_SQL}),
 a AS (
   SELECT *, CASE WHEN regexp_matches(regexp_replace(Age, '^\\s+|\\s+$', '', 'g'), '^-?[0-9]+$')
-                 THEN TRY_CAST(regexp_replace(Age, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS age
+                 THEN TRY_CAST(regexp_replace(Age, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS age_years
   FROM c)
-SELECT CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35'
-            WHEN age BETWEEN 36 AND 50 THEN '36-50' WHEN age BETWEEN 51 AND 65 THEN '51-65'
-            WHEN age BETWEEN 66 AND 120 THEN '66+' ELSE 'invalid' END AS age_band,
+SELECT CASE WHEN age_years BETWEEN 18 AND 25 THEN '18-25'
+            WHEN age_years BETWEEN 26 AND 35 THEN '26-35'
+            WHEN age_years BETWEEN 36 AND 50 THEN '36-50'
+            WHEN age_years BETWEEN 51 AND 65 THEN '51-65'
+            WHEN age_years BETWEEN 66 AND 120 THEN '66+' ELSE 'invalid' END AS age_band,
        count(*) AS rows, sum(CAST(Credit_amount AS DOUBLE)) AS total_amount,
        count(*) FILTER (WHERE Risk = 2) / nullif(count(Risk), 0) AS bad_rate
 FROM a GROUP BY 1
@@ -109,10 +112,16 @@ SELECT Customer_id, count(*) AS rows, count(DISTINCT Record_id) AS records,
 FROM applications WHERE Customer_id IS NOT NULL GROUP BY Customer_id
 """
 
-DEDUPE_RECORDS_SQL = """
+# Ties beyond load and receipt time are broken by the other columns in table
+# order, larger first and nulls lowest.
+_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in APPLICATION_SCHEMA.fieldNames() if c != "Record_id"
+)
+
+DEDUPE_RECORDS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY Record_id ORDER BY Load_id DESC, Received_at DESC NULLS LAST) AS rn
+    PARTITION BY Record_id ORDER BY Load_id DESC, Received_at DESC NULLS LAST, {_TIE_BREAK}) AS rn
   FROM applications)
 WHERE rn = 1
 """
@@ -200,11 +209,9 @@ SELECT * FROM (
   SELECT Load_id, column_name,
          count(*) FILTER (WHERE v = 'NULL') AS sentinel_rows,
          count(*) FILTER (WHERE v IS NULL) AS null_rows
-  FROM (
-    UNPIVOT (SELECT Load_id, Purpose, Existing_account, Property, Personal_status,
-                    Credit_amount, Installment_plans FROM applications)
-    ON Purpose, Existing_account, Property, Personal_status, Credit_amount, Installment_plans
-    INTO NAME column_name VALUE v INCLUDE NULLS)
+  FROM (""" + "\n    UNION ALL ".join(
+    f"SELECT Load_id, '{c}' AS column_name, {c} AS v FROM applications" for c in REQUIRED_COLUMNS
+) + """)
   GROUP BY Load_id, column_name)
 WHERE sentinel_rows > 0 OR null_rows > 0
 """
@@ -270,7 +277,7 @@ SELECT *, list_filter([
     CASE WHEN Personal_status IS NULL OR Personal_status = 'NULL' THEN 'Personal_status' END,
     CASE WHEN Credit_amount IS NULL OR Credit_amount = 'NULL' THEN 'Credit_amount' END,
     CASE WHEN Installment_plans IS NULL OR Installment_plans = 'NULL' THEN 'Installment_plans' END
-  ], x -> x IS NOT NULL) AS missing_fields
+  ], lambda x: x IS NOT NULL) AS missing_fields
 FROM applications WHERE NOT {KEPT_PREDICATE}
 """
 
