@@ -142,6 +142,14 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_arrivals(applications(spark, tables_dir))
 
 
+def risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad-risk probability for held-out and unlabelled current records."""
+    from ..operators.model import train_and_score
+
+    current = cleanse_rows(R.dedupe_records(applications(spark, tables_dir)))
+    return train_and_score(current)
+
+
 def preview_cleansed(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` cleansed rows by record id, load id and receipt time."""
     order = [
