@@ -37,9 +37,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("multiLine", "true").option("inferSchema", "true").csv(path)
 
 
+# Extra options for writing: keep white space at the ends of values, so text
+# such as " NULL" reads back exactly and the cleanse judges it the same way.
+CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_append(df: DataFrame, path: str) -> None:
     """Append ``df`` as CSV part files with a header; a rerun adds the rows again."""
-    df.write.mode("append").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("append").options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def parquet_append_partitioned(

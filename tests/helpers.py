@@ -51,3 +51,14 @@ def assert_same_rows(spark_rows, other_rows, digits: int = 7):
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference:\n{x}\n{y}"
+
+
+def explain_text(df) -> str:
+    """The physical plan of ``df`` as ``explain()`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
