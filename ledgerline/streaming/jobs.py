@@ -114,25 +114,60 @@ def start_daily_totals(
     """Event-time daily record counts with a watermark on ``Received_at``.
 
     One load per micro-batch. The watermark trails the latest receipt time
-    seen in earlier batches by ``delay``; rows older than it are dropped as
-    too late, and day windows behind it are finalised and leave the state.
+    seen in earlier batches by ``delay``, and rows behind it are dropped as
+    too late. Spark's windowed aggregation may still count such rows (it only
+    promises not to drop on-time data), so the dropping is done by a
+    watermarked de-duplication on each row's file and position, which filters
+    late rows and forgets keys once they fall behind the watermark.
+    Each micro-batch's accepted rows are counted per day and written under
+    ``output/batch=<id>``; :func:`read_daily_totals` sums them.
     """
-    rows = landed_stream(spark, landing, files_per_batch=1).where(
-        F.col("Received_at").isNotNull()
-    )
-    totals = (
-        rows.withColumn("_event", wall_clock_as_utc("Received_at"))
-        .withWatermark("_event", delay)
-        .groupBy(F.window("_event", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(kept_condition()).alias("kept_rows"))
-        .select(utc_date("w.start").alias("day"), "rows", "kept_rows")
+    rows = (
+        landed_stream(spark, landing, files_per_batch=1)
+        .where(F.col("Received_at").isNotNull())
+        .withColumns(
+            {
+                "_event": wall_clock_as_utc("Received_at"),
+                "_file": F.col("_metadata.file_path"),
+                "_row": F.col("_metadata.row_index"),
+            }
+        )
     )
+    accepted = rows.withWatermark("_event", delay).dropDuplicates(["_file", "_row", "_event"])
+
+    def count_days(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.groupBy(utc_date("_event").alias("day")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(kept_condition()).alias("kept_rows")
+        )
+        daily.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+
     writer = (
-        totals.writeStream.outputMode("update")
+        accepted.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(output))
+        .foreachBatch(count_days)
+    )
+    # With one stateful operator, late rows are judged against the watermark
+    # of the current batch rather than the one before it. A query copies the
+    # session settings when it starts, so the setting is scoped to this query.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return _run(writer, available_now)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Accepted rows per day summed over all micro-batches."""
+    return (
+        spark.read.parquet(output)
+        .groupBy("day")
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("kept_rows").cast("bigint").alias("kept_rows"))
     )
-    return _run(writer, available_now)
 
 
 def wall_clock_as_utc(column: str):
