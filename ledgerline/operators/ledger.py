@@ -19,18 +19,49 @@ from .records import latest_per_key
 STORED_COLUMNS = LEDGER_COLUMNS + ("dt",)
 
 
-def next_load_id(ledger: DataFrame | None) -> DataFrame:
-    """One row: the largest load id plus one, or 1 for an empty or missing ledger.
+def next_load_id(ledger: DataFrame) -> DataFrame:
+    """One row: the largest load id plus one, or 1 for an empty ledger.
 
-    Gaps below the maximum are never reused.
+    Gaps below the maximum are never reused. A missing ledger is read as an
+    empty one (see ``plans.loads.read_ledger``).
     """
-    if ledger is None:
-        raise ValueError("use next_load_id_value for a missing ledger")
     return ledger.agg(
         (F.coalesce(F.max("loadid"), F.lit(0)) + 1).cast("bigint").alias("next_loadid")
     )
 
 
+def stage_counts(raw: DataFrame, stage: DataFrame, final: DataFrame | None = None) -> DataFrame:
+    """One row with the row counts at the raw, stage and final points of a load.
+
+    The three inputs are tagged and unioned, so one global aggregate (partial
+    counts per task, one small merge) gives all counts.
+    """
+    parts = [raw.select(F.lit(0).alias("_p")), stage.select(F.lit(1).alias("_p"))]
+    if final is not None:
+        parts.append(final.select(F.lit(2).alias("_p")))
+    tagged = parts[0]
+    for part in parts[1:]:
+        tagged = tagged.unionByName(part)
+    return tagged.agg(
+        *[F.count_if(F.col("_p") == i).alias(n) for i, n in enumerate(("raw_count", "stage_count", "final_count"))]
+    )
+
+
+def ledger_entry(
+    ledger: DataFrame, day: str | None = None, loadid: int | None = None
+) -> DataFrame:
+    """The current entry of one load (``loadid``) or of one day folder (``day``).
+
+    Loads are ordered by id, never by the ``dd-MM-yyyy`` text.
+    """
+    if loadid is not None:
+        rows = ledger.where(F.col("loadid") == loadid)
+        return latest_per_key(rows.select(*STORED_COLUMNS), "loadid", ledger_state_order())
+    rows = ledger if day is None else ledger.where(F.col("dt") == day)
+    order = [F.col("loadid"), F.col("final_count"), F.col("raw_count")]
+    return rows.select(*STORED_COLUMNS).orderBy(*[o.desc() for o in order]).limit(1)
+
+
 def ledger_state_order() -> list[Column]:
     """Preference among a load's entries: closed over open, then larger counts,
     then the later ledger date, then the later folder."""

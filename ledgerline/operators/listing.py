@@ -110,3 +110,10 @@ def ledger_files_vs_rows(
         "dt",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files", "rows", "loads")],
     )
+
+
+def last_file(manifest: DataFrame, group: str = "dt", path: str = "path") -> DataFrame:
+    """Per ``group``: the manifest row with the greatest ``path`` (name order, not
+    age), with ``file_name`` split off after the last slash."""
+    last = latest_per_key(manifest, group, [F.col(path)])
+    return last.withColumn("file_name", F.substring_index(F.col(path), "/", -1))

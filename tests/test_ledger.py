@@ -69,3 +69,21 @@ def test_merge_replaces_only_batch_loads(spark):
         by_id.setdefault(r["loadid"], []).append(tuple(r))
     assert by_id[5] == [(5, "01-02-2024", 11, 8, 8, "20240201")]
     assert len(by_id[1]) == 1 and len(by_id[7]) == 1
+
+
+def test_ledger_entry_and_stage_counts(spark):
+    ledger = _ledger(spark)
+    assert L.ledger_entry(ledger, day="20240201").first()["loadid"] == 5
+    assert L.ledger_entry(ledger, loadid=2).first()["raw_count"] == 20
+    raw = spark.range(10)
+    counts = L.stage_counts(raw, raw.where("id < 7"), raw.where("id < 3")).first()
+    assert tuple(counts) == (10, 7, 3)
+
+
+def test_open_and_close_one_entry(spark, workdir):
+    from ledgerline.plans.loads import ledger_close, ledger_open
+
+    opened = ledger_open(spark, workdir, 3, "20240105", 12, 11).first()
+    assert (opened["loaddate"], opened["final_count"]) == ("05-01-2024", 0)
+    closed = ledger_close(spark, workdir, 3, 11).collect()
+    assert len(closed) == 1 and closed[0]["final_count"] == 11 and closed[0]["raw_count"] == 12
