@@ -40,7 +40,8 @@ def run_feed_cleanse(
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_lines")
+    """Feed lines stored as a table; rows repeating a (file, line number) are one line."""
+    return read_table(spark, tables_dir, "landing_lines").dropDuplicates(["File_key", "Line_no"])
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ or repeating input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,10 +37,36 @@ def landed_stream(
     return reader.parquet(landing)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+# State store for queries whose state grows with the data: RocksDB keeps it
+# on local disk with bounded memory and checkpoints it incrementally.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def _run(writer, available_now: bool, spark: SparkSession | None = None, settings=None) -> StreamingQuery:
+    """Start a query; ``settings`` apply to this query only.
+
+    A query copies the session settings when it starts, so they are set just
+    for the start and then restored.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not settings:
+        return writer.start()
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_stream_cleanse(
@@ -108,83 +137,80 @@ def start_daily_totals(
     landing: str,
     output: str,
     checkpoint: str,
-    delay: str = "7 days",
+    delay: dt.timedelta = dt.timedelta(days=7),
     available_now: bool = True,
 ) -> StreamingQuery:
     """Event-time daily record counts with a watermark on ``Received_at``.
 
-    One load per micro-batch. The watermark trails the latest receipt time
-    seen in earlier batches by ``delay``, and rows behind it are dropped as
-    too late. Spark's windowed aggregation may still count such rows (it only
-    promises not to drop on-time data), so the dropping is done by a
-    watermarked de-duplication on each row's file and position, which filters
-    late rows and forgets keys once they fall behind the watermark.
-    Each micro-batch's accepted rows are counted per day and written under
-    ``output/batch=<id>``; :func:`read_daily_totals` sums them.
+    One load per micro-batch. The watermark of a batch is the latest receipt
+    time of all earlier batches minus ``delay``; rows earlier than it are
+    dropped as too late and the rest are counted per calendar day.
+
+    The watermark is carried explicitly: each batch writes its day counts
+    under ``output/days/batch=<id>`` together with ``running_latest``, the
+    latest receipt time of this and all earlier batches, and the next batch
+    reads that value. This drops late rows strictly (Spark's own windowed
+    aggregation only promises not to drop on-time rows) and keeps no per-row
+    state. A retried batch overwrites its own folder; :func:`read_daily_totals`
+    sums the folders.
     """
-    rows = (
-        landed_stream(spark, landing, files_per_batch=1)
-        .where(F.col("Received_at").isNotNull())
-        .withColumns(
-            {
-                "_event": wall_clock_as_utc("Received_at"),
-                "_file": F.col("_metadata.file_path"),
-                "_row": F.col("_metadata.row_index"),
-            }
-        )
+    out = output.rstrip("/")
+    rows = landed_stream(spark, landing, files_per_batch=1).where(
+        F.col("Received_at").isNotNull()
     )
-    accepted = rows.withWatermark("_event", delay).dropDuplicates(["_file", "_row", "_event"])
 
     def count_days(batch: DataFrame, batch_id: int) -> None:
-        daily = batch.groupBy(utc_date("_event").alias("day")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(kept_condition()).alias("kept_rows")
+        latest_before = _running_latest(batch.sparkSession, out, batch_id)
+        accepted = F.lit(True)
+        if latest_before is not None:
+            cutoff = (latest_before - delay).isoformat(sep=" ")
+            accepted = F.col("Received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+        daily = batch.groupBy(F.to_date("Received_at").alias("day")).agg(
+            F.count_if(accepted).alias("rows"),
+            F.count_if(accepted & kept_condition()).alias("kept_rows"),
+            F.max("Received_at").alias("_latest"),
         )
-        daily.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+        everything = Window.partitionBy()
+        running = F.max("_latest").over(everything)
+        if latest_before is not None:
+            running = F.greatest(running, F.lit(latest_before.isoformat(sep=" ")).cast("timestamp_ntz"))
+        daily.select("day", "rows", "kept_rows", running.alias("running_latest")).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/days/batch={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_days)
+    return _run(writer, available_now)
 
-    writer = (
-        accepted.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(count_days)
+
+def _running_latest(spark: SparkSession, out: str, batch_id: int):
+    """Latest receipt time over batches before ``batch_id`` (None for none)."""
+    if batch_id == 0:
+        return None
+    schema = T.StructType(
+        [T.StructField("running_latest", T.TimestampNTZType()), T.StructField("batch", T.LongType())]
     )
-    # With one stateful operator, late rows are judged against the watermark
-    # of the current batch rather than the one before it. A query copies the
-    # session settings when it starts, so the setting is scoped to this query.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
     try:
-        return _run(writer, available_now)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        earlier = spark.read.schema(schema).parquet(f"{out}/days")
+    except AnalysisException:
+        return None
+    # The previous batch holds the running value; older batches only matter
+    # when it had no rows at all.
+    previous = earlier.where(F.col("batch") == batch_id - 1).agg(F.max("running_latest")).first()[0]
+    if previous is not None:
+        return previous
+    return earlier.where(F.col("batch") < batch_id).agg(F.max("running_latest")).first()[0]
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """Accepted rows per day summed over all micro-batches."""
     return (
-        spark.read.parquet(output)
+        spark.read.parquet(f"{output.rstrip('/')}/days")
+        .where(F.col("rows") > 0)
         .groupBy("day")
         .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("kept_rows").cast("bigint").alias("kept_rows"))
     )
 
 
-def wall_clock_as_utc(column: str):
-    """A local date-time (``timestamp_ntz``) as the instant with that wall clock in UTC.
-
-    Watermarks need an instant; reading the wall clock in UTC keeps day
-    windows on calendar days whatever the session time zone is.
-    """
-    text = F.date_format(F.col(column), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return text.cast("timestamp")
-
-
-def utc_date(column: str):
-    """Calendar day (UTC) of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
-
-
 def start_stream_dedupe(
     spark: SparkSession,
     landing: str,
@@ -208,7 +234,7 @@ def start_stream_dedupe(
         .outputMode("append")
         .option("path", output)
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, spark, ROCKSDB_STATE)
 
 
 def _write_batch(output: str):
