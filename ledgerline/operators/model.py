@@ -81,7 +81,7 @@ def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
     )
     model = LogisticRegression(
         featuresCol="features", labelCol="bad", regParam=reg_param, elasticNetParam=0.0,
-        standardization=True, maxIter=100,
+        standardization=True, maxIter=30,
     )
     return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
 
