@@ -6,7 +6,7 @@ Each constant is a self-contained statement over the tables ``applications``,
 """
 
 from ..functions.codes import MONTH_NAMES, MONTH_ORDER
-from ..schema import APPLICATION_SCHEMA, REQUIRED_COLUMNS
+from ..schema import APPLICATION_SCHEMA, LABELLED_ATTRIBUTES, REQUIRED_COLUMNS
 
 # The cleanse filter: every required column present and not the text NULL.
 KEPT_PREDICATE = """(
@@ -379,3 +379,61 @@ SELECT Load_id AS loadid,
        count(*) FILTER (WHERE {KEPT_PREDICATE}) AS final_count
 FROM applications GROUP BY Load_id
 """
+
+_STRING_COLUMNS = [f.name for f in APPLICATION_SCHEMA.fields if f.dataType.typeName() == "string"]
+
+SENTINEL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} = 'NULL') AS sentinels,
+       count(*) FILTER (WHERE regexp_matches({c}, '^\\s*(null|none)\\s*$', 'i') AND {c} <> 'NULL') AS other_null_text,
+       count(*) FILTER (WHERE {c} = '') AS empty,
+       count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^\\s|\\s$')) AS padded
+FROM applications"""
+    for c in _STRING_COLUMNS
+)
+
+FLOAT_PRECISION_LOSS_SQL = f"""
+WITH k AS (
+  SELECT Record_id, Load_id, Credit_amount, {_TRIMMED_AMOUNT} AS t FROM applications
+  WHERE {KEPT_PREDICATE} AND regexp_matches({_TRIMMED_AMOUNT}, {_NUMBER})),
+v AS (
+  SELECT Record_id, Load_id, Credit_amount, CAST(t AS FLOAT) AS amount_float,
+         CAST(CAST(t AS DOUBLE) AS DECIMAL(24, 6)) AS exact
+  FROM k)
+SELECT Record_id, Load_id, Credit_amount, amount_float, exact,
+       CAST(amount_float AS DOUBLE) - CAST(exact AS DOUBLE) AS difference
+FROM v WHERE CAST(amount_float AS DOUBLE) <> CAST(exact AS DOUBLE)
+"""
+
+_LABELLED = LABELLED_ATTRIBUTES
+
+DECODE_WITH_CODE_LABELS_SQL = (
+    f"WITH c AS ({CLEANSE_CREDIT_SQL})\nSELECT c.Record_id, c.Load_id, "
+    + ", ".join(f"l{i}.Label AS {a}_label" for i, a in enumerate(_LABELLED))
+    + "\nFROM c\n"
+    + "\n".join(
+        f"LEFT JOIN (SELECT Code, min(Label) AS Label FROM code_labels WHERE Attribute = '{a}' "
+        f"GROUP BY Code) l{i} ON c.{a} = l{i}.Code"
+        for i, a in enumerate(_LABELLED)
+    )
+)
+
+LEDGER_ANOMALIES_SQL = """
+WITH r AS (SELECT loadid, loaddate, raw_count, stage_count, final_count, dt, count(*) AS n
+           FROM load_log GROUP BY ALL),
+f AS (
+  SELECT loadid,
+    bool_or(n > 1) AS repeated_rows,
+    bool_or(final_count = 0) AND bool_or(final_count > 0) AS stale_open,
+    bool_or(final_count = 2 * stage_count AND final_count > 0) AS doubled_final,
+    bool_or(final_count > 0 AND final_count < stage_count) AS short_final,
+    bool_or(coalesce(dt <> strftime(try_strptime(loaddate, '%d-%m-%Y'), '%Y%m%d'), true)) AS late_folder,
+    bool_or(raw_count = 0 AND stage_count = 0 AND final_count = 0) AS empty_entry,
+    count(DISTINCT loaddate) > 1 OR min(raw_count) <> max(raw_count)
+      OR min(stage_count) <> max(stage_count) AS conflicting
+  FROM r GROUP BY loadid)
+SELECT * FROM f
+WHERE repeated_rows OR stale_open OR doubled_final OR short_final OR late_folder
+   OR empty_entry OR conflicting
+"""
