@@ -140,3 +140,27 @@ def file_listing(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         F.col("_metadata.file_name").alias("name"),
         F.col("_metadata.file_size").alias("size"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def file_manifest(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    day: str | None = None,
+    column: str = "dt",
+) -> DataFrame:
+    """Per data file of a day-partitioned Parquet dataset: day, path, name, size, rows.
+
+    ``schema`` includes the day column ``column``; with ``day`` only that
+    day's folder is read (partition pruning). Files without rows are not
+    listed, since the listing comes from the rows' file metadata.
+    """
+    df = parquet_dataset_scan(spark, root, schema)
+    if day is not None:
+        df = df.where(F.col(column) == day)
+    return df.groupBy(
+        F.col(column).alias("day"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_size").alias("size"),
+    ).agg(F.count(F.lit(1)).alias("rows"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -116,3 +117,37 @@ def test_file_listing_counts_rows(spark, data_dir, workdir):
     listing = file_listing(spark, root, T.StructType(apps.schema.fields))
     assert listing.agg(F.sum("rows")).first()[0] == apps.count()
     assert listing.where(F.col("rows") > 100).count() == 0
+
+
+def test_file_manifest_per_day_and_last_file(spark, data_dir, workdir):
+    from ledgerline.operators.listing import last_file
+    from ledgerline.sources.files import file_manifest
+
+    apps = spark.read.parquet(f"{data_dir}/sf0.001/applications.parquet").withColumn("dt", F.col("Load_day"))
+    root = f"{workdir}/data"
+    apps.repartition("dt").write.option("maxRecordsPerFile", 100).partitionBy("dt").parquet(root)
+    schema = T.StructType(apps.schema.fields)
+    manifest = file_manifest(spark, root, schema)
+    per_day = {r[0]: r[1] for r in apps.groupBy("dt").count().collect()}
+    files = {r[0]: (r[1], r[2]) for r in manifest.groupBy("day").agg(F.count("*"), F.sum("rows")).collect()}
+    for day, n in per_day.items():
+        assert files[day] == (math.ceil(n / 100), n)
+    last = {r["day"]: r for r in last_file(manifest, "day", "path").collect()}
+    for day in per_day:
+        names = sorted(r["path"] for r in manifest.where(F.col("day") == day).collect())
+        assert last[day]["path"] == names[-1]
+        assert last[day]["file_name"] == names[-1].rsplit("/", 1)[-1]
+    one = next(iter(per_day))
+    assert file_manifest(spark, root, schema, day=one).select("day").distinct().count() == 1
+
+
+def test_stamp_load_date(spark):
+    import datetime as dt
+
+    from ledgerline.functions.dates import stamp_load_date
+
+    df = spark.range(1)
+    row = stamp_load_date(df, dt.date(2024, 2, 1)).first()
+    assert (row["dt"], row["loaddate"]) == ("20240201", "01-02-2024")
+    row = stamp_load_date(df, "20231231").first()
+    assert (row["dt"], row["loaddate"]) == ("20231231", "31-12-2023")
