@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import landing
@@ -107,3 +108,61 @@ def test_read_lines_keeps_carriage_returns(spark, workdir):
     assert rows[1][1] == "1,2\r" and rows[2][1] == "\r"
     recs = landing.read_records(read_lines(spark, workdir).withColumn("File_key", F.lit("x")))
     assert [r["Line_no"] for r in recs.collect()] == [2]
+
+
+def _brute_force(rows):
+    """Read lines one by one with Python's csv module: records and quarantine reasons."""
+    import csv
+    import re
+
+    from ledgerline.schema import INTEGER_RECORD_COLUMNS
+
+    by_file = {}
+    for key, no, line in rows:
+        by_file.setdefault(key, {})[no] = line
+    records, bad = {}, {}
+    for key, lines in by_file.items():
+        head = lines[1].lstrip("﻿")
+        head = head[:-1] if head.endswith("\r") else head
+        names = [n.lower() for n in head.split(",")]
+        pos = {c: names.index(c.lower()) for c in RECORD_COLUMNS if c.lower() in names}
+        for no, raw in lines.items():
+            if no == 1:
+                continue
+            text = raw[1:] if raw.startswith("﻿") else raw
+            text = text[:-1] if text.endswith("\r") else text
+            if text == "" or text == head:
+                continue
+            if text.count('"') % 2 == 1:
+                bad[(key, no)] = "unclosed_quote"
+                continue
+            fields = next(csv.reader([text]))
+            if len(fields) != len(names):
+                bad[(key, no)] = "field_count"
+                continue
+            values = {c: (fields[i] if fields[i] != "" else None) for c, i in pos.items()}
+            if any(
+                values.get(c) is not None and not re.fullmatch(r"-?[0-9]+", values[c])
+                for c in INTEGER_RECORD_COLUMNS
+            ):
+                bad[(key, no)] = "bad_integer"
+                continue
+            records[(key, no)] = tuple(
+                (int(values[c]) if values.get(c) is not None else None) if c in INTEGER_RECORD_COLUMNS
+                else values.get(c)
+                for c in RECORD_COLUMNS
+            )
+    return records, bad
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_parser_matches_python_csv(spark, data_dir, scale):
+    lines = spark.read.parquet(f"{data_dir}/{scale}/landing_lines.parquet").dropDuplicates(["File_key", "Line_no"])
+    rows = [tuple(r) for r in lines.select("File_key", "Line_no", "Line").collect()]
+    records, bad = _brute_force(rows)
+    got = {(r["File_key"], r["Line_no"]): tuple(r)[2:] for r in landing.read_records(lines).collect()}
+    assert set(got) == set(records)
+    for k, v in records.items():
+        assert got[k] == v, k
+    got_bad = {(r["File_key"], r["Line_no"]): r["reason"] for r in landing.quarantine_lines(lines).collect()}
+    assert got_bad == bad
