@@ -15,7 +15,7 @@ from ..operators import listing as S
 from ..operators import records as R
 from ..operators import reports as Q
 from ..operators.cleanse import cleanse_credit as cleanse_rows
-from ..operators.cleanse import drop_missing, quarantine_dropped
+from ..operators.cleanse import quarantine_dropped
 from ..sources.tables import read_table
 
 
@@ -28,11 +28,6 @@ def cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse_rows(applications(spark, tables_dir))
 
 
-def current_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every record, kept by the cleanse filter."""
-    return drop_missing(R.dedupe_records(applications(spark, tables_dir)))
-
-
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dedupe_records(applications(spark, tables_dir))
 

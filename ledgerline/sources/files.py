@@ -73,11 +73,6 @@ def parquet_dated_append(df: DataFrame, root: str, day, column: str = "dt") -> N
     parquet_append_partitioned(out, root, column)
 
 
-# Day folder layouts: ``dt=yyyyMMdd`` (discovered as a partition column),
-# plain ``yyyyMMdd`` and the older ``dtyyyyMMdd``.
-DAY_FOLDER_PREFIXES = ("dt=", "", "dt")
-
-
 def parquet_dated_scan(
     spark: SparkSession,
     root: str,
@@ -87,6 +82,9 @@ def parquet_dated_scan(
 ) -> DataFrame:
     """Read one day's Parquet files from ``<root>/<prefix><day>/``.
 
+    ``prefix`` is ``dt=`` for partitioned datasets, ``""`` for plain
+    ``yyyyMMdd`` folders and ``dt`` for the older ``dtyyyyMMdd`` folders.
+
     Only that folder is listed and read, so the cost does not grow with the
     number of days kept. Files that are not ``*.parquet`` are skipped and left
     in place.

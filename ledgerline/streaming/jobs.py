@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.text import parse_number
 from ..operators.cleanse import cleanse_credit, kept_condition
 from ..schema import APPLICATION_SCHEMA
 
@@ -114,7 +115,7 @@ def start_load_monitor(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(kept_condition()).alias("kept_rows"),
             F.sum(
-                F.when(kept_condition(), cleanse_amount()).cast("double")
+                F.when(kept_condition(), parse_number("Credit_amount", "float")).cast("double")
             ).alias("kept_amount"),
         )
     )
@@ -126,12 +127,6 @@ def start_load_monitor(
     return _run(writer, available_now)
 
 
-def cleanse_amount():
-    from ..functions.text import parse_number
-
-    return parse_number("Credit_amount", "float")
-
-
 def start_daily_totals(
     spark: SparkSession,
     landing: str,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import explain_text
 from ledgerline.operators.cleanse import cleanse_credit, quarantine_dropped
