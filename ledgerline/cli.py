@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from .operators.cleanse import cleanse_credit
 from .plans import loads
 from .plans.cleanse_jobs import run_cleanse
+from .sources.files import read_source
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         schema = loads.read_stage_schema_from_files(spark, args.root)
         loads.run_finalize_load(spark, args.root, schema, args.loadid)
     elif args.command == "audited-load":
-        records = loads.read_source(spark, args.input, args.format)
+        records = read_source(spark, args.input, args.format)
         loads.audited_load(spark, records, args.root, cleanse_credit)
     return 0
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.cleanse import cleanse_credit
 from ..schema import CLEANSED_SCHEMA, cleansed_schema
 from ..sources import catalog
-from ..sources.files import csv_append, csv_scan
+from ..sources.files import csv_append, csv_scan, read_source
 from ..sources.tables import read_table, scratch_dir, shared_dir
 
 
@@ -22,12 +22,7 @@ def run_cleanse(
     appends its rows again; nothing is deduplicated. Returns the cleansed
     rows as a lazy DataFrame over the source.
     """
-    if source_format == "csv":
-        records = csv_scan(spark, source, schema)
-    else:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        records = reader.format(source_format).load(source)
-    cleansed = cleanse_credit(records)
+    cleansed = cleanse_credit(read_source(spark, source, source_format, schema))
     csv_append(cleansed, output)
     return cleansed
 
@@ -46,7 +41,10 @@ def csv_append_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "csv_roundtrip")
     csv_append(cleansed, folder)
     csv_append(cleansed, folder)
-    return csv_scan(spark, folder, cleansed_schema(read_table(spark, tables_dir, "applications").schema))
+    # Free-text remarks may hold line breaks; each part file is one task's
+    # output, so reading whole files keeps the parallelism of the write.
+    schema = cleansed_schema(read_table(spark, tables_dir, "applications").schema)
+    return csv_scan(spark, folder, schema, multiline=True)
 
 
 # Database of published tables.

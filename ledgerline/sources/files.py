@@ -19,22 +19,28 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-# Extra options for reading: quoted fields may hold line breaks, and a header
-# that does not match the declared schema fails the read instead of silently
-# assigning columns by position.
-CSV_READ_OPTIONS = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+# Extra options for reading: a header that does not match the declared schema
+# fails the read instead of silently assigning columns by position.
+CSV_READ_OPTIONS = {"enforceSchema": "false", "mode": "FAILFAST"}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multiline: bool = False,
+) -> DataFrame:
     """Read CSV files with a header.
 
     With ``schema`` no inference pass runs and the header is checked against
-    it; without it types are inferred, which costs an extra pass.
+    it; without it types are inferred, which costs an extra pass. Files are
+    split across tasks unless ``multiline`` is set, which is needed only when
+    quoted fields hold line breaks (each file is then read by one task).
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:
         return reader.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return reader.option("multiLine", "true").option("inferSchema", "true").csv(path)
+    return reader.option("inferSchema", "true").csv(path)
 
 
 # Extra options for writing: keep white space at the ends of values, so text
@@ -162,3 +168,16 @@ def file_manifest(
         F.col("_metadata.file_name").alias("name"),
         F.col("_metadata.file_size").alias("size"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_source(
+    spark: SparkSession,
+    source: str,
+    source_format: str = "parquet",
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Records at ``source``: Parquet (or another file format) or CSV with a header."""
+    if source_format == "csv":
+        return csv_scan(spark, source, schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.format(source_format).load(source)

@@ -36,7 +36,7 @@ def test_csv_append_twice_reads_back_both(spark, data_dir, workdir):
     cleansed = cleanse_credit(apps)
     csv_append(cleansed, workdir)
     csv_append(cleansed, workdir)
-    back = csv_scan(spark, workdir, cleansed.schema)
+    back = csv_scan(spark, workdir, cleansed.schema, multiline=True)
     assert back.schema == cleansed.schema
     expected = cleansed.collect()
     assert _trimmed(back.collect()) == _trimmed(expected + expected)
