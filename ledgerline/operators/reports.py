@@ -302,3 +302,45 @@ def code_label_coverage(
     counts = checked.groupBy("attribute", "code").agg(F.count(F.lit(1)).alias("rows"))
     known = code_labels.select(F.col("Attribute").alias("attribute"), F.col("Code").alias("code"))
     return counts.join(broadcast_if_small(known), ["attribute", "code"], "left_anti")
+
+
+def load_amount_drift(
+    cleansed: DataFrame, trailing_days: int = 7, tolerance: float = 0.25
+) -> DataFrame:
+    """Per load: its mean cleansed amount against the trailing landing days.
+
+    The trailing mean covers rows landed in the ``trailing_days`` days before
+    the load's day (not the day itself). Daily sums and counts are computed
+    first, so the range window runs over one row per day. ``drifted`` marks
+    loads whose mean differs from the trailing mean by more than
+    ``tolerance`` (relative); it is null when there is no trailing data.
+    """
+    amounts = cleansed.where(F.col("Credit_amount").isNotNull()).withColumns(
+        {"_amount": _amount(), "_day": F.unix_date(F.to_date("Load_day", "yyyyMMdd"))}
+    )
+    per_load = amounts.groupBy("Load_id", "Load_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("_amount").alias("mean_amount"),
+        F.percentile_approx("_amount", 0.5, 10_000).alias("p50_amount"),
+    )
+    daily = amounts.groupBy("Load_day", "_day").agg(
+        F.sum("_amount").alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.orderBy("_day").rangeBetween(-trailing_days, -1)
+    trailing = daily.select(
+        "Load_day",
+        F.sum("_sum").over(before).alias("_tsum"),
+        F.sum("_n").over(before).alias("trailing_rows"),
+    )
+    joined = per_load.join(trailing, "Load_day", "left")
+    trailing_mean = F.col("_tsum") / F.col("trailing_rows")
+    return joined.select(
+        "Load_id",
+        "Load_day",
+        "rows",
+        "mean_amount",
+        "p50_amount",
+        trailing_mean.alias("trailing_mean"),
+        F.coalesce("trailing_rows", F.lit(0)).cast("bigint").alias("trailing_rows"),
+        (F.abs(F.col("mean_amount") / trailing_mean - 1) > tolerance).alias("drifted"),
+    )

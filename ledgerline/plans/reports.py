@@ -97,6 +97,11 @@ def sample_by_month(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
     return Q.sample_by_month(cleansed(spark, tables_dir), 0.01, seed)
 
 
+def load_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the mean cleansed amount against the seven landing days before it."""
+    return Q.load_amount_drift(cleansed(spark, tables_dir))
+
+
 def quarantine_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_dropped(applications(spark, tables_dir))
 

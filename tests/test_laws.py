@@ -99,3 +99,29 @@ def test_risk_model_beats_the_quality_bar(spark, data_dir, apps):
     assert auc >= 0.70
     train_ids = current.where(F.col("Risk").isNotNull() & (F.col("Record_id") % 10 < 8))
     assert scored.join(train_ids, "Record_id", "left_semi").count() == 0
+
+
+def test_load_amount_drift_matches_brute_force(spark, apps):
+    import datetime as dt
+
+    cleansed = cleanse_credit(apps)
+    got = {r["Load_id"]: r for r in Q.load_amount_drift(cleansed).collect()}
+    rows = [
+        (r["Load_id"], r["Load_day"], float(r["Credit_amount"]))
+        for r in cleansed.where(F.col("Credit_amount").isNotNull()).collect()
+    ]
+    day = {d: dt.datetime.strptime(d, "%Y%m%d").date() for _, d, _ in rows}
+    for load in {r[0] for r in rows}:
+        mine = [a for lid, _, a in rows if lid == load]
+        load_day = day[next(d for lid, d, _ in rows if lid == load)]
+        trailing = [a for _, d, a in rows if 1 <= (load_day - day[d]).days <= 7]
+        r = got[load]
+        assert r["rows"] == len(mine)
+        assert abs(r["mean_amount"] - sum(mine) / len(mine)) <= 1e-6 * abs(sum(mine) / len(mine))
+        assert r["trailing_rows"] == len(trailing)
+        if trailing:
+            mean = sum(trailing) / len(trailing)
+            assert abs(r["trailing_mean"] - mean) <= 1e-6 * abs(mean)
+            assert r["drifted"] == (abs(r["mean_amount"] / mean - 1) > 0.25)
+        else:
+            assert r["trailing_mean"] is None and r["drifted"] is None
