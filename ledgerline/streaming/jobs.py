@@ -178,21 +178,26 @@ def start_daily_totals(
 
 
 def _running_latest(spark: SparkSession, out: str, batch_id: int):
-    """Latest receipt time over batches before ``batch_id`` (None for none)."""
+    """Latest receipt time over batches before ``batch_id`` (None for none).
+
+    The previous batch's folder holds the running value, so only that folder
+    is read; older folders are scanned only when it has no rows.
+    """
     if batch_id == 0:
         return None
-    schema = T.StructType(
-        [T.StructField("running_latest", T.TimestampNTZType()), T.StructField("batch", T.LongType())]
-    )
+    value = T.StructType([T.StructField("running_latest", T.TimestampNTZType())])
+    try:
+        previous = spark.read.schema(value).parquet(f"{out}/days/batch={batch_id - 1}")
+        latest = previous.agg(F.max("running_latest")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is not None:
+        return latest
+    full = T.StructType(value.fields + [T.StructField("batch", T.LongType())])
     try:
-        earlier = spark.read.schema(schema).parquet(f"{out}/days")
+        earlier = spark.read.schema(full).parquet(f"{out}/days")
     except AnalysisException:
         return None
-    # The previous batch holds the running value; older batches only matter
-    # when it had no rows at all.
-    previous = earlier.where(F.col("batch") == batch_id - 1).agg(F.max("running_latest")).first()[0]
-    if previous is not None:
-        return previous
     return earlier.where(F.col("batch") < batch_id).agg(F.max("running_latest")).first()[0]
 
 
