@@ -234,7 +234,13 @@ def start_stream_dedupe(
         .outputMode("append")
         .option("path", output)
     )
-    return _run(writer, available_now, spark, ROCKSDB_STATE)
+    # State partitions are fixed when the query first starts; one per core of
+    # the cluster keeps every core busy without extra state stores per batch.
+    settings = {
+        **ROCKSDB_STATE,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    return _run(writer, available_now, spark, settings)
 
 
 def _write_batch(output: str):
