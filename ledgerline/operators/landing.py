@@ -70,7 +70,7 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with its outcome and parsed fields.
 
     ``_outcome`` is ``skipped``, ``quarantined`` or ``record``; ``reason``
@@ -79,7 +79,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("Line_no") > 1).withColumn("_clean", clean_line())
     joined = body.join(headers(lines), "File_key")
     fields = split_fields(F.col("_clean"))
-    judged = joined.withColumn("_fields", fields)
+    classified = joined.withColumn("_fields", fields)
 
     def field(c: str) -> Column:
         pos = F.col(f"_pos_{c}")
@@ -97,7 +97,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_fields") != F.col("_n_fields"), "field_count")
         .when(bad_int, "bad_integer")
     )
-    judged = judged.withColumn("reason", F.when(~skipped, reason))
+    classified = classified.withColumn("reason", F.when(~skipped, reason))
     outcome = (
         F.when(skipped, "skipped").when(F.col("reason").isNotNull(), "quarantined").otherwise("record")
     )
@@ -105,31 +105,31 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     for name, dtype in RECORD_FIELDS:
         v = F.nullif(field(name), F.lit(""))
         typed[name] = v.try_cast(dtype) if name in INTEGER_RECORD_COLUMNS else v
-    return judged.withColumn("_outcome", outcome).withColumns(
+    return classified.withColumn("_outcome", outcome).withColumns(
         {f"_v_{k}": v for k, v in typed.items()}
     )
 
 
 def read_records(lines: DataFrame) -> DataFrame:
     """Typed records of the lines: ``File_key, Line_no`` and the record columns."""
-    judged = judge_lines(lines)
-    return judged.where(F.col("_outcome") == "record").select(
+    classified = classify_lines(lines)
+    return classified.where(F.col("_outcome") == "record").select(
         "File_key", "Line_no", *[F.col(f"_v_{c}").alias(c) for c in RECORD_COLUMNS]
     )
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines with the reason each was set aside."""
-    judged = judge_lines(lines)
-    return judged.where(F.col("_outcome") == "quarantined").select(
+    classified = classify_lines(lines)
+    return classified.where(F.col("_outcome") == "quarantined").select(
         "File_key", "Line_no", "Line", "reason"
     )
 
 
 def file_profile(lines: DataFrame) -> DataFrame:
     """Per file: line counts by outcome, byte-order mark, line ending, distinct records."""
-    judged = judge_lines(lines)
-    per_file = judged.groupBy("File_key").agg(
+    classified = classify_lines(lines)
+    per_file = classified.groupBy("File_key").agg(
         F.count_if(F.col("_outcome") == "record").alias("records"),
         F.count_if(F.col("_outcome") == "quarantined").alias("quarantined"),
         F.count_if(F.col("_outcome") == "skipped").alias("skipped"),

@@ -44,7 +44,7 @@ def csv_scan(
 
 
 # Extra options for writing: keep white space at the ends of values, so text
-# such as " NULL" reads back exactly and the cleanse judges it the same way.
+# such as " NULL" reads back exactly and the cleanse treats it the same way.
 CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
