@@ -20,17 +20,20 @@ def register_table(
     spark: SparkSession,
     name: str,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     partition_by: tuple[str, ...] | list[str] = (),
     fmt: str = "parquet",
     database_location: str | None = None,
 ) -> None:
     """Register an external table ``db.table`` over the files at ``path``.
 
-    The schema is given explicitly, so texts such as ``07`` are not turned
-    into numbers by inference. Partitions present under ``path`` are made
-    visible; call :func:`refresh_partitions` after each later load.
+    Give the schema explicitly so texts such as ``07`` are not turned into
+    numbers by partition inference; without it the files' own schema is used.
+    Partitions present under ``path`` are made visible; call
+    :func:`refresh_partitions` after each later load.
     """
+    if schema is None:
+        schema = spark.read.format(fmt).load(path).schema
     if "." in name:
         ensure_database(spark, name.split(".")[0], database_location)
     parts = list(partition_by)
