@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -144,9 +144,9 @@ def start_daily_totals(
     dropped as too late and the rest are counted per calendar day.
 
     The watermark is carried explicitly: each batch writes its day counts
-    under ``output/days/batch=<id>`` together with ``running_latest``, the
-    latest receipt time of this and all earlier batches, and the next batch
-    reads that value. This drops late rows strictly (Spark's own windowed
+    under ``output/days/batch=<id>`` together with the latest receipt time
+    per day and the running latest time of all earlier batches, and the next
+    batch reads the greater of the two. This drops late rows strictly (Spark's own windowed
     aggregation only promises not to drop on-time rows) and keeps no per-row
     state. A retried batch overwrites its own folder; :func:`read_daily_totals`
     sums the folders.
@@ -162,16 +162,13 @@ def start_daily_totals(
         if latest_before is not None:
             cutoff = (latest_before - delay).isoformat(sep=" ")
             accepted = F.col("Received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+        before = F.lit(latest_before.isoformat(sep=" ") if latest_before else None)
         daily = batch.groupBy(F.to_date("Received_at").alias("day")).agg(
             F.count_if(accepted).alias("rows"),
             F.count_if(accepted & kept_condition()).alias("kept_rows"),
-            F.max("Received_at").alias("_latest"),
+            F.max("Received_at").alias("latest"),
         )
-        everything = Window.partitionBy()
-        running = F.max("_latest").over(everything)
-        if latest_before is not None:
-            running = F.greatest(running, F.lit(latest_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-        daily.select("day", "rows", "kept_rows", running.alias("running_latest")).write.mode(
+        daily.withColumn("latest_before", before.cast("timestamp_ntz")).write.mode(
             "overwrite"
         ).parquet(f"{out}/days/batch={batch_id}")
 
@@ -182,25 +179,27 @@ def start_daily_totals(
 def _running_latest(spark: SparkSession, out: str, batch_id: int):
     """Latest receipt time over batches before ``batch_id`` (None for none).
 
-    The previous batch's folder holds the running value, so only that folder
-    is read; older folders are scanned only when it has no rows.
+    The previous batch's folder holds its own latest times and the running
+    value before it, so only that folder is read; older folders are scanned
+    only when it has no rows.
     """
     if batch_id == 0:
         return None
-    value = T.StructType([T.StructField("running_latest", T.TimestampNTZType())])
+    marks = [T.StructField("latest", T.TimestampNTZType()), T.StructField("latest_before", T.TimestampNTZType())]
+    both = F.greatest(F.max("latest"), F.max("latest_before"))
     try:
-        previous = spark.read.schema(value).parquet(f"{out}/days/batch={batch_id - 1}")
-        latest = previous.agg(F.max("running_latest")).first()[0]
+        previous = spark.read.schema(T.StructType(marks)).parquet(f"{out}/days/batch={batch_id - 1}")
+        value = previous.agg(both).first()[0]
     except AnalysisException:
-        latest = None
-    if latest is not None:
-        return latest
-    full = T.StructType(value.fields + [T.StructField("batch", T.LongType())])
+        value = None
+    if value is not None:
+        return value
+    full = T.StructType(marks + [T.StructField("batch", T.LongType())])
     try:
         earlier = spark.read.schema(full).parquet(f"{out}/days")
     except AnalysisException:
         return None
-    return earlier.where(F.col("batch") < batch_id).agg(F.max("running_latest")).first()[0]
+    return earlier.where(F.col("batch") < batch_id).agg(both).first()[0]
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
