@@ -437,3 +437,18 @@ SELECT * FROM f
 WHERE repeated_rows OR stale_open OR doubled_final OR short_final OR late_folder
    OR empty_entry OR conflicting
 """
+
+MERGE_LEDGER_COUNTS_SQL = f"""
+WITH b AS (
+  SELECT Load_id AS loadid,
+         strftime(strptime(max(Load_day), '%Y%m%d'), '%d-%m-%Y') AS loaddate,
+         count(*) AS raw_count,
+         count(*) FILTER (WHERE {KEPT_PREDICATE}) AS stage_count,
+         count(*) FILTER (WHERE {KEPT_PREDICATE}) AS final_count,
+         max(Load_day) AS dt
+  FROM applications GROUP BY Load_id)
+SELECT loadid, loaddate, raw_count, stage_count, final_count, dt FROM load_log
+WHERE loadid NOT IN (SELECT loadid FROM b)
+UNION ALL
+SELECT loadid, loaddate, raw_count, stage_count, final_count, dt FROM b
+"""
