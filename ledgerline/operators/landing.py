@@ -26,9 +26,6 @@ from ..schema import INTEGER_RECORD_COLUMNS, RECORD_COLUMNS, RECORD_FIELDS
 # matching linear on long quoted texts.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
-REASONS = ("unclosed_quote", "field_count", "bad_integer")
-
-
 def clean_line(column: str = "Line") -> Column:
     """A line without a leading byte-order mark and one trailing carriage return."""
     no_bom = F.regexp_replace(F.col(column), "\\A\ufeff", "")
@@ -74,7 +71,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with its outcome and parsed fields.
 
     ``_outcome`` is ``skipped``, ``quarantined`` or ``record``; ``reason``
-    names the first quarantine rule that applies.
+    names the first quarantine rule that applies: ``unclosed_quote``,
+    ``field_count`` or ``bad_integer``.
     """
     body = lines.where(F.col("Line_no") > 1).withColumn("_clean", clean_line())
     joined = body.join(headers(lines), "File_key")
