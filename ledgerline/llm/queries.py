@@ -7,10 +7,21 @@ texts, token ids and spans.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import divergence_rules, quality_model, shuffle_shards, url_filter
+from ledgerline.llm import (
+    class_model,
+    divergence_rules,
+    language_id,
+    packing,
+    page_text,
+    quality_model,
+    shuffle_shards,
+    url_filter,
+)
 from ledgerline.llm.state import stored
 from ledgerline.sources.tables import read_table
 
@@ -62,3 +73,45 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for the URL of every page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.filtered_urls(pages, "url", URL_RULES).drop("url")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a word and a class model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold(10) == 0).alias("held_out"))
+    found = class_model.scored_texts(docs.withColumn("training", ~F.col("held_out")), "text", "training")
+    return found.drop("training")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, from its text, its declared language and its source."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return language_id.identified(docs)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's language, from its text, the ``lang`` of its markup and its address."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        "page_id",
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", " ").alias("text"),
+        F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"),
+        url_filter.host_and_path("url")[0].alias("host"),
+    )
+    return language_id.identified(pages, "text", "declared", "host")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.with_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents' tokens dealt into sequences of 4096.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that
+    ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(docs, "text", path, end_id=2)
+    return packing.packed_pieces(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
