@@ -9,6 +9,7 @@ by this mix, and packs what is left over greedily.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.state import widened
-from ledgerline.llm.words import Texts, chunks, read_texts
+from ledgerline.llm.words import LOWER, Texts, chunks, read_texts
 
 WINDOW = 4096
 # Steps of the length grid in a window.
@@ -27,13 +28,20 @@ GRID = 256
 # Pieces planned together by a task.
 PIECES_PER_TASK = 20_000
 # Token ids of so many different words are kept by each worker.
-HELD_WORDS = 500_000
+HELD_WORDS = 1_000_000
+# Marks that a tokenizer always parts from the letter before them.
+MARKS = np.isin(np.arange(256), list(b".,;:!?()"))
+# Words of these letters alone need no normalising and are one unit of the vocabulary's merges.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+# Byte-level vocabularies write each byte as a printable character.
+BYTE_LETTERS = {byte: chr(byte + 162) for byte in range(128, 161)} | {173: chr(323)}
 
 
 class WordTokens:
     """Token ids of texts, encoding each different word once.
 
-    For tokenizers that never join characters across ASCII white space.
+    For byte-level tokenizers that ignore case and white space and never join
+    letters with the marks after them.
     """
 
     def __init__(self, path: str):
@@ -48,10 +56,16 @@ class WordTokens:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
+    def _ids(self, word: str) -> list[int]:
+        if PLAIN.fullmatch(word):
+            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _add(self, codes: list[int], words: list[str]) -> None:
-        for code, found in zip(codes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+        for code, word in zip(codes, words, strict=True):
             slot = len(self.slots)
-            ids = found.ids
+            ids = self._ids(word)
             start = int(self.ends[slot])
             if start + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
@@ -63,13 +77,17 @@ class WordTokens:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text in them."""
-        words = texts.words()
+        data = texts.data
+        if b"<|" not in data.tobytes():  # else it may hold special tokens, which are case-sensitive
+            data = LOWER[data]
+        letters = (data[:-1] >= 97) & (data[:-1] <= 122)
+        words = Texts(data, texts.bounds).words(np.flatnonzero(letters & MARKS[data[1:]]) + 1)
         codes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.slots) > HELD_WORDS:
             self.clear()
         codes = codes.tolist()
         new = [i for i, code in enumerate(codes) if code not in self.slots]
-        raw = texts.data.tobytes()
+        raw = data.tobytes()
         spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
         self._add([codes[i] for i in new], [raw[start:end].decode() for start, end in spans])
         slot = np.fromiter((self.slots[code] for code in codes), np.int64, len(codes))[which]

@@ -92,10 +92,11 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's language, from its text, the ``lang`` of its markup and its address."""
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id",
-        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", " ").alias("text"),
+        "html",
         F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"),
         url_filter.host_and_path("url")[0].alias("host"),
     )
+    pages = page_text.with_main_text(pages)
     return language_id.identified(pages, "text", "declared", "host")
 
 

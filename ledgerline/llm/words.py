@@ -68,11 +68,13 @@ class Texts:
         np.cumsum(BYTE_CODES[self.data] * powers(BASE, n)[1:], dtype=np.uint64, out=sums[1:])
         return mix((sums[end] - sums[start]) * powers(INVERSE, n)[start])
 
-    def words(self) -> Words:
-        """The words in order."""
+    def words(self, breaks: np.ndarray | None = None) -> Words:
+        """The words in order. ``breaks``: byte positions where another word begins within a run."""
         solid = ~SPACE[self.data]
         edge = np.zeros(len(solid) + 1, bool)
         edge[self.bounds] = True
+        if breaks is not None:
+            edge[breaks] = True
         before = np.concatenate([[False], solid])
         after = np.concatenate([solid, [False]])
         start = np.flatnonzero(after & (~before | edge))
