@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     class_model,
+    decontaminate,
     divergence_rules,
     language_id,
+    near_copies,
     packing,
     page_text,
     quality_model,
@@ -116,3 +118,14 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, "text", path, end_id=2)
     return packing.packed_pieces(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near copies, copies of copies included."""
+    return near_copies.linked_documents(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every copy of a benchmark passage in a document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decontaminate.copied_passages(docs, "text", read_table(spark, tables_dir, "benchmark"), "item_id", "text")

@@ -120,8 +120,8 @@ class Words:
                 yield np.unique(code[bounds[i] : bounds[i + 1]])
             else:
                 few = self.hash[words[i] : words[i + 1]]
-                code = np.cumsum(few * powers(BASE, size)[: len(few)], dtype=np.uint64)[-1:]
-                yield mix(code ^ np.uint64(len(few)))
+                whole = np.cumsum(few * powers(BASE, size)[: len(few)], dtype=np.uint64)[-1:]
+                yield mix(whole ^ np.uint64(len(few)))
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
