@@ -277,6 +277,39 @@ def in_blocks(groups: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select("set", "row", pairs.alias("blocks"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, the same for each row whenever the stored table is read."""
+    return docs.withColumn("__row", F.monotonically_increasing_id())
+
+
+def linked_rows(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """``__row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``first`` of every row of ``docs``.
+
+    ``first`` is true for one row of each component and for rows linked with
+    nothing. The other columns are those of ``linked_documents``.
+    """
+    rows = numbered(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "__row")
+    known = stored(gram_sets(rows, "text", size, wanted=False))
+    groups = components(candidate_edges(stored(shared_entries(index_entries(rows, "text", size, percent)))))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    one_each = known.where("n_shingles > 0").groupBy("set").agg(first, F.first("n_shingles").alias("n_shingles"))
+    one_each = stored(one_each.join(groups.withColumnRenamed("node", "set"), "set", "left"))
+    compared = one_each.where("component is not null").withColumn("row", F.col("first.__row"))
+    wanted = stored(in_blocks(compared)).withColumnRenamed("row", "__row")
+    texts = rows.select("__row", "text").join(wanted, "__row").drop("__row", "set")
+    sets = gram_sets(texts, "text", size, wanted=True).select(F.explode("blocks").alias("block"), "set", "shingles")
+    linked = components(similar_edges(sets, percent)).select(F.col("node").alias("set"), F.col("component").alias("head"))
+    linked = one_each.select("set", "first").join(linked, "set", "left")
+    linked = stored(linked.withColumn("head", F.coalesce("head", "set")))
+    smallest = linked.groupBy("head").agg(F.min("first").alias("first"))
+    firsts = linked.select("set", "head").join(smallest, "head").select("set", "first")
+    some = known.where("n_shingles > 0").join(firsts, "set")
+    none = known.where("n_shingles = 0")
+    return some.select(
+        "__row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("first.__row") == F.col("__row")).alias("first")
+    ).union(none.select("__row", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True)))
+
+
 def linked_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -287,24 +320,18 @@ def linked_documents(
     only shingle. ``component_id`` is the smallest id that links lead to. Null,
     empty and wordless texts have no shingles and are linked with nothing.
     Repeated rows and ids are linked like any others; a row without an id gets
-    one of its component, if any has. ``docs`` is read three times and should come
-    from a stored table, so that its rows come in the same order.
+    one of its component, if any has. ``docs`` is read several times and should be
+    a stored table, so that its rows come in the same order.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    known = stored(gram_sets(rows, "text", size, wanted=False))
-    groups = components(candidate_edges(stored(shared_entries(index_entries(rows, "text", size, percent)))))
-    one_each = known.where("n_shingles > 0").groupBy("set").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
-    )
-    one_each = stored(one_each.join(groups.withColumnRenamed("node", "set"), "set", "left"))
-    wanted = stored(in_blocks(one_each.where("component is not null")))
-    texts = rows.select("row", "text").join(wanted, "row").drop("row", "set")
-    sets = gram_sets(texts, "text", size, wanted=True).select(F.explode("blocks").alias("block"), "set", "shingles")
-    linked = components(similar_edges(sets, percent)).withColumnRenamed("node", "set")
-    linked = one_each.select("set", "first_id").join(linked.withColumnRenamed("component", "head"), "set", "left")
-    linked = stored(linked.withColumn("head", F.coalesce("head", "set")))
-    smallest = linked.groupBy("head").agg(F.min("first_id").alias("component_id"))
-    ids = linked.join(smallest, "head").select("set", "component_id")
-    alone = known.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return known.where("n_shingles > 0").join(ids, "set").select("doc_id", "n_shingles", "component_id").union(alone)
+    return linked_rows(docs, doc_id, text, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_copies(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85
+) -> DataFrame:
+    """``docs`` with one row of each group of linked texts: the one with the smallest id.
+
+    Texts without words all stay. See ``linked_documents``.
+    """
+    copies = linked_rows(docs, doc_id, text, size, percent).where(~F.col("first")).select("__row")
+    return numbered(docs).join(copies, "__row", "left_anti").drop("__row")
