@@ -6,9 +6,8 @@ deletion apart. Sets are indexed by subset, with segments and deletions allotted
 by size at the least cost. What shares enough index entries forms a group, and
 within groups the similarity is computed exactly.
 
-Equal sets count as one throughout. Index entries shared by many sets don't lead
-to groups by themselves: similar sets share several entries, so a set takes part
-in these only if frequent entries could be all that it shares with another.
+Equal sets count as one throughout. Similar sets share several entries, so a set
+that shares fewer, such as one with a common passage, is not compared at all.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from ledgerline.llm.words import BASE, chunks, mix, read_texts
 
 # Each size band reaches to this multiple of its start.
 BAND = 1.7
-# An entry of more sets than this is frequent.
-FREQUENT = 8
+# Of the sets of one batch with the same entry, so many are dealt out by the entry.
+SHOWN = 8
 # Sets and n-grams compared at once; larger groups are compared block by block.
 BLOCK_SETS = 1000
 BLOCK_GRAMS = 2_000_000
@@ -39,7 +38,7 @@ BLOCK_GRAMS = 2_000_000
 class Allotment:
     """How sets of a size band, and larger ones similar to them, are indexed.
 
-    ``spare``: how many entries two similar sets share at least. ``deletions``:
+    ``spare``: how many subsets two similar sets share at least. ``deletions``:
     whether subsets one deletion apart are to be found too.
     """
 
@@ -75,7 +74,7 @@ def bands(size: int, percent: int) -> list[int]:
 
 
 def entries(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each band of a set: the band, how many frequent entries it can ignore, and its entries."""
+    """For each band of a set: the band, how many entries it shares with any similar set, and its entries."""
     codes = mix(grams + BASE)
     for band in bands(len(grams), percent):
         plan = allotment(band, percent)
@@ -145,7 +144,7 @@ def index_entries(docs: DataFrame, text: str, size: int, percent: int) -> DataFr
             order = np.argsort(entry, kind="stable")
             entry, of, kind = entry[order], of[order], kind[order]
             place = np.arange(len(entry)) - np.searchsorted(entry, entry)
-            frequent = place > FREQUENT
+            frequent = place >= SHOWN
             route = np.where(frequent, mix(of), entry)
             for at in range(0, len(entry), 100_000):
                 cut = slice(at, at + 100_000)
@@ -159,9 +158,7 @@ def index_entries(docs: DataFrame, text: str, size: int, percent: int) -> DataFr
 
 
 def shared_entries(index: DataFrame) -> DataFrame:
-    """Entries of two sets or more: ``a`` and ``b`` are a set and the entry's first one (``kind`` -1), or,
-    of frequent entries, the entry and a set.
-    """
+    """The rows of ``index`` whose entry two sets or more have."""
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
@@ -173,31 +170,21 @@ def shared_entries(index: DataFrame) -> DataFrame:
         entry, of, kind, frequent = entry[order], of[order], kind[order], frequent[order]
         new = np.ones(len(entry), bool)
         new[1:] = (entry[1:] != entry[:-1]) | (of[1:] != of[:-1])
-        entry, of, kind, frequent = entry[new], of[new], kind[new], frequent[new]
-        _, first, which, times = np.unique(entry, return_index=True, return_inverse=True, return_counts=True)
-        frequent = frequent | (times[which] > FREQUENT)
-        few = ~frequent & (times[which] > 1) & (np.arange(len(entry)) != first[which])
-        yield from pa.table(
-            {
-                "a": np.concatenate([of[first[which]][few], entry[frequent]]),
-                "b": np.concatenate([of[few], of[frequent]]),
-                "kind": np.concatenate([np.full(few.sum(), -1, np.int32), kind[frequent]]),
-            }
-        ).to_batches(max_chunksize=100_000)
+        _, which, times = np.unique(entry[new], return_inverse=True, return_counts=True)
+        at = np.flatnonzero(new)[frequent[new] | (times[which] > 1)]
+        found = pa.table({"entry": entry[at], "set": of[at], "kind": kind[at]})
+        yield from found.to_batches(max_chunksize=100_000)
 
     dealt = index.repartition("route").drop("route")
-    return dealt.mapInArrow(group, "a long, b long, kind int")
+    return dealt.mapInArrow(group, "entry long, set long, kind int")
 
 
 def candidate_edges(shared: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that join all sets that might be similar."""
-    frequent = shared.where("kind >= 0").select(F.col("a").alias("entry"), F.col("b").alias("set"), "kind").distinct()
-    spare = F.col("kind").bitwiseAND(0xFFFF)
-    only = frequent.groupBy("set", "kind").count().where(F.col("count") >= spare).select("set", "kind")
-    left = stored(frequent.join(only, ["set", "kind"]).select("entry", "set"))
+    enough = F.col("count") >= F.col("kind").bitwiseAND(0xFFFF)
+    left = shared.join(shared.groupBy("set", "kind").count().where(enough), ["set", "kind"]).select("entry", "set")
     heads = left.groupBy("entry").agg(F.min("set").alias("head"))
-    edges = left.join(heads, "entry").select(F.col("head").alias("a"), F.col("set").alias("b"))
-    return shared.where("kind < 0").select("a", "b").union(edges)
+    return left.join(heads, "entry").select(F.col("head").alias("a"), F.col("set").alias("b"))
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
