@@ -186,7 +186,7 @@ def blocks(node: Node) -> Iterator[str]:
 def main_text(html: str | None) -> str:
     """The article of a page without markup and page furniture; empty if there is none."""
     reader = PageReader()
-    reader.feed(html or "")
+    reader.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))  # a tag cut off at the end is no text
     reader.close()
     return " ".join(blocks(main_element(reader.order)))
 
