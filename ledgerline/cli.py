@@ -5,7 +5,7 @@ Examples::
     python -m ledgerline.cli cleanse --input s3a://landing/ --output s3a://cleansed/
     python -m ledgerline.cli stage --input s3a://landing/20240101/ --root s3a://loads/ --day 20240101
     python -m ledgerline.cli finalize --root s3a://loads/ --loadid 7
-    python -m ledgerline.cli audited-load --input s3a://landing/ --root s3a://loads/
+    python -m ledgerline.cli audited-load --input s3a://landing/ --root s3a://loads/ [--day 20240101]
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from .operators.cleanse import cleanse_credit
 from .plans import loads
 from .plans.cleanse_jobs import run_cleanse
-from .sources.files import read_source
+from .sources.files import read_records
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--input", required=True)
     a.add_argument("--root", required=True)
     a.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    a.add_argument("--day", default=None, help="run day, yyyyMMdd, for records without one")
+    a.add_argument("--loadid", type=int, default=None, help="load id for records without one; default: the next")
+    a.add_argument("--resume", action="store_true", help="skip complete loads, to finish a stopped run")
     return p
 
 
@@ -60,8 +63,9 @@ def main(argv: list[str] | None = None) -> int:
         schema = loads.read_stage_schema_from_files(spark, args.root)
         loads.run_finalize_load(spark, args.root, schema, args.loadid)
     elif args.command == "audited-load":
-        records = read_source(spark, args.input, args.format)
-        loads.audited_load(spark, records, args.root, cleanse_credit)
+        records = read_records(spark, args.input, args.format)
+        records = loads.assign_load(spark, records, args.root, args.day, args.loadid)
+        loads.audited_load(spark, records, args.root, cleanse_credit, resume=args.resume)
     return 0
 
 

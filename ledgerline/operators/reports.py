@@ -242,8 +242,9 @@ def sample_by_month(
     """Keep each row independently with its month's probability.
 
     ``fraction`` is one probability for every month or a map from month to
-    probability (months not in the map are not sampled). The same seed over
-    the same input files returns the same rows.
+    probability (months not in the map are not sampled). A row's values and the
+    seed alone decide, so the same seed returns the same rows however the input
+    is stored; rows equal in every column are kept or left out together.
     """
     if isinstance(fraction, Mapping):
         p = None
@@ -253,7 +254,8 @@ def sample_by_month(
         p = F.lit(0.0) if p is None else p.otherwise(0.0)
     else:
         p = F.lit(float(fraction))
-    return cleansed.where(F.rand(seed) < p)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in cleansed.columns)), 11)
+    return cleansed.where(drawn / float(1 << 53) < p)
 
 
 def decode_with_code_labels(

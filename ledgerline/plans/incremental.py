@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators.cleanse import cleanse_credit
+from ..operators.joins import broadcast_if_small
 from ..schema import CLEANSED_SCHEMA
 
 BOOKMARK_SCHEMA = T.StructType(
@@ -60,7 +61,7 @@ def run_incremental_cleanse(
     if new_files.isEmpty():
         return None
     run_id = uuid.uuid4().hex
-    rows = records.join(new_files, "Source_file", "left_semi")
+    rows = records.join(broadcast_if_small(new_files), "Source_file", "left_semi")
     cleanse_credit(rows).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
         "run_id"
     ).parquet(output)

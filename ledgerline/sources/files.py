@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..schema import APPLICATION_SCHEMA
+
 # CSV options used on both sides of a round trip: RFC 4180 quoting (a quote
 # inside a quoted field is doubled) and timestamps to the microsecond.
 CSV_OPTIONS = {
@@ -181,3 +183,16 @@ def read_source(
         return csv_scan(spark, source, schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.format(source_format).load(source)
+
+
+def read_records(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
+    """Credit records at ``source``, with the declared types whatever a CSV file's values look like.
+
+    Columns are matched by their header names. Text that is no number of the
+    declared type becomes null; undeclared columns stay text.
+    """
+    if source_format != "csv":
+        return read_source(spark, source, source_format)
+    rows = spark.read.options(**CSV_OPTIONS).csv(source)
+    types = {field.name: field.dataType for field in APPLICATION_SCHEMA.fields}
+    return rows.withColumns({c: F.col(c).try_cast(types[c]) for c in rows.columns if c in types})

@@ -78,6 +78,17 @@ def test_sample_laws(spark, apps):
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1, month
 
 
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    drawn = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("64k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        records = spark.read.parquet(f"{data_dir}/sf0.01/applications.parquet")
+        drawn.append(sorted(map(repr, Q.sample_by_month(cleanse_credit(records), 0.01, seed=7).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert drawn[0] == drawn[1] and drawn[0]
+
+
 def test_top_customers_match_brute_force(spark, apps):
     exposure = Q.customer_exposure(cleanse_credit(dedupe_records(apps)))
     rows = [r for r in exposure.collect() if r["Customer_id"] is not None]
