@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,11 @@ PLAIN = re.compile("[a-zß-öø-ÿ]+")
 BYTE_LETTERS = {byte: chr(byte + 162) for byte in range(128, 161)} | {173: chr(323)}
 
 
+def _with_room(values: np.ndarray, n: int) -> np.ndarray:
+    """``values``, lengthened to hold at least ``n``."""
+    return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, len(values)), values.dtype)])
+
+
 class WordTokens:
     """Token ids of texts, encoding each different word once.
 
@@ -56,24 +62,26 @@ class WordTokens:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
-    def _ids(self, word: str) -> list[int]:
-        if PLAIN.fullmatch(word):
-            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+    def _ids(self, word: bytes) -> list[int]:
+        """Token ids of one word. Plain small letters need no normalising."""
+        if word.isalpha() and word.islower():
+            return [token.id for token in self.tokenizer.model.tokenize(word.decode("ascii"))]
+        text = word.decode()
+        if PLAIN.fullmatch(text):
+            letters = word.decode("latin-1").translate(BYTE_LETTERS)
             return [token.id for token in self.tokenizer.model.tokenize(letters)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def _add(self, codes: list[int], words: list[str]) -> None:
-        for code, word in zip(codes, words, strict=True):
-            slot = len(self.slots)
-            ids = self._ids(word)
-            start = int(self.ends[slot])
-            if start + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
-            if slot + 2 > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros(len(self.ends), np.int64)])
-            self.ids[start : start + len(ids)] = ids
-            self.ends[slot + 1] = start + len(ids)
-            self.slots[code] = slot
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _add(self, codes: list[int], words: list[bytes]) -> None:
+        found = [self._ids(word) for word in words]
+        first, used = len(self.slots), int(self.ends[len(self.slots)])
+        self.slots.update(zip(codes, range(first, first + len(codes)), strict=True))
+        ends = used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        if len(found):
+            self.ids = _with_room(self.ids, int(ends[-1]))
+            self.ids[used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) - used)
+            self.ends = _with_room(self.ends, first + len(found) + 1)
+            self.ends[first + 1 : first + len(found) + 1] = ends
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text in them."""
@@ -81,6 +89,8 @@ class WordTokens:
         if b"<|" not in data.tobytes():  # else it may hold special tokens, which are case-sensitive
             data = LOWER[data]
         letters = (data[:-1] >= 97) & (data[:-1] <= 122)
+        # The second byte of À to ÿ, but for the signs × and ÷.
+        letters[1:] |= (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)
         words = Texts(data, texts.bounds).words(np.flatnonzero(letters & MARKS[data[1:]]) + 1)
         codes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.slots) > HELD_WORDS:
@@ -89,8 +99,8 @@ class WordTokens:
         new = [i for i, code in enumerate(codes) if code not in self.slots]
         raw = data.tobytes()
         spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-        self._add([codes[i] for i in new], [raw[start:end].decode() for start, end in spans])
-        slot = np.fromiter((self.slots[code] for code in codes), np.int64, len(codes))[which]
+        self._add([codes[i] for i in new], [raw[start:end] for start, end in spans])
+        slot = np.fromiter(map(self.slots.__getitem__, codes), np.int64, len(codes))[which]
         start, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         at = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(start - at[:-1], size) + np.arange(at[-1])]
