@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import parse_number
 from ..operators.cleanse import cleanse_credit, kept_condition
+from ..operators.joins import lookup_join
 from ..schema import APPLICATION_SCHEMA
 
 
@@ -29,8 +29,7 @@ def landed_stream(
 ) -> DataFrame:
     """Landed Parquet files as a stream; oldest files first.
 
-    With ``files_per_batch=1`` and one file per load, every micro-batch is
-    exactly one load.
+    ``files_per_batch`` bounds a micro-batch; without it a batch takes all new files.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
@@ -136,77 +135,54 @@ def start_daily_totals(
     checkpoint: str,
     delay: dt.timedelta = dt.timedelta(days=7),
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Event-time daily record counts with a watermark on ``Received_at``.
 
-    One load per micro-batch. The watermark of a batch is the latest receipt
-    time of all earlier batches minus ``delay``; rows earlier than it are
-    dropped as too late and the rest are counted per calendar day.
-
-    The watermark is carried explicitly: each batch writes its day counts
-    under ``output/days/batch=<id>`` together with the latest receipt time
-    per day and the running latest time of all earlier batches, and the next
-    batch reads the greater of the two. This drops late rows strictly (Spark's own windowed
-    aggregation only promises not to drop on-time rows) and keeps no per-row
-    state. A retried batch overwrites its own folder; :func:`read_daily_totals`
-    sums the folders.
+    The watermark of a load is the latest receipt time of all loads with
+    smaller ids minus ``delay``; its rows earlier than that are dropped as too
+    late and the rest are counted per calendar day. Loads must land in the order
+    of their ids. A micro-batch may hold many loads, and a load may come in many
+    files and micro-batches: the result is the same.
+
+    Each batch writes the latest receipt time of every load so far, one row per
+    load, under ``output/loads/batch=<id>``, and its day counts under
+    ``output/days/batch=<id>``. A retried batch overwrites its own folders;
+    :func:`read_daily_totals` sums the day counts.
     """
     out = output.rstrip("/")
-    rows = landed_stream(spark, landing, files_per_batch=1).where(
+    rows = landed_stream(spark, landing, files_per_batch=files_per_batch).where(
         F.col("Received_at").isNotNull()
     )
 
     def count_days(batch: DataFrame, batch_id: int) -> None:
-        latest_before = _running_latest(batch.sparkSession, out, batch_id)
-        accepted = F.lit(True)
-        if latest_before is not None:
-            cutoff = (latest_before - delay).isoformat(sep=" ")
-            accepted = F.col("Received_at") >= F.lit(cutoff).cast("timestamp_ntz")
-        before = F.lit(latest_before.isoformat(sep=" ") if latest_before else None)
-        daily = batch.groupBy(F.to_date("Received_at").alias("day")).agg(
-            F.count_if(accepted).alias("rows"),
-            F.count_if(accepted & kept_condition()).alias("kept_rows"),
-            F.max("Received_at").alias("latest"),
+        session = batch.sparkSession
+        loads = batch.select("Load_id", F.col("Received_at").alias("latest"))
+        if batch_id > 0:
+            loads = loads.unionByName(session.read.parquet(f"{out}/loads/batch={batch_id - 1}"))
+        seen_path = f"{out}/loads/batch={batch_id}"
+        loads.groupBy("Load_id").agg(F.max("latest").alias("latest")).write.mode("overwrite").parquet(seen_path)
+
+        earlier = Window.orderBy("Load_id").rowsBetween(Window.unboundedPreceding, -1)
+        watermarks = session.read.parquet(seen_path).select(
+            "Load_id", (F.max("latest").over(earlier) - F.lit(delay)).alias("watermark")
         )
-        daily.withColumn("latest_before", before.cast("timestamp_ntz")).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/days/batch={batch_id}")
+        on_time = F.col("watermark").isNull() | (F.col("Received_at") >= F.col("watermark"))
+        lookup_join(batch, watermarks, "Load_id").where(on_time).groupBy(
+            F.to_date("Received_at").alias("day")
+        ).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(kept_condition()).alias("kept_rows"),
+        ).write.mode("overwrite").parquet(f"{out}/days/batch={batch_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_days)
     return _run(writer, available_now)
 
 
-def _running_latest(spark: SparkSession, out: str, batch_id: int):
-    """Latest receipt time over batches before ``batch_id`` (None for none).
-
-    The previous batch's folder holds its own latest times and the running
-    value before it, so only that folder is read; older folders are scanned
-    only when it has no rows.
-    """
-    if batch_id == 0:
-        return None
-    marks = [T.StructField("latest", T.TimestampNTZType()), T.StructField("latest_before", T.TimestampNTZType())]
-    both = F.greatest(F.max("latest"), F.max("latest_before"))
-    try:
-        previous = spark.read.schema(T.StructType(marks)).parquet(f"{out}/days/batch={batch_id - 1}")
-        value = previous.agg(both).first()[0]
-    except AnalysisException:
-        value = None
-    if value is not None:
-        return value
-    full = T.StructType(marks + [T.StructField("batch", T.LongType())])
-    try:
-        earlier = spark.read.schema(full).parquet(f"{out}/days")
-    except AnalysisException:
-        return None
-    return earlier.where(F.col("batch") < batch_id).agg(both).first()[0]
-
-
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """Accepted rows per day summed over all micro-batches."""
     return (
         spark.read.parquet(f"{output.rstrip('/')}/days")
-        .where(F.col("rows") > 0)
         .groupBy("day")
         .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("kept_rows").cast("bigint").alias("kept_rows"))
     )
@@ -218,22 +194,25 @@ def start_stream_dedupe(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Pass each record id the first time it arrives; drop later copies.
+    """Keep each record id as it first arrived; later copies change nothing.
 
-    One load per micro-batch; the set of ids seen is kept in the state store
-    and never expires.
+    The first arrival is the row with the smallest load id, however many loads a
+    micro-batch holds. It is kept per record id in the state store and never
+    expires. Every batch writes the first arrivals of the ids it met, so an id
+    may be written again; :func:`read_first_arrivals` gives one row per id.
     """
     firsts = (
-        landed_stream(spark, landing, files_per_batch=1)
-        .select("Record_id", "Load_id", "Customer_id", "Received_at")
-        .dropDuplicates(["Record_id"])
+        landed_stream(spark, landing, files_per_batch=files_per_batch)
+        .groupBy("Record_id")
+        .agg(F.min(F.struct("Load_id", "Received_at", "Customer_id")).alias("first"))
+        .select("Record_id", "first.*")
     )
     writer = (
-        firsts.writeStream.format("parquet")
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .option("path", output)
+        .foreachBatch(_write_batch(output))
     )
     # State partitions are fixed when the query first starts; one per core of
     # the cluster keeps every core busy without extra state stores per batch.
@@ -244,6 +223,12 @@ def start_stream_dedupe(
     return _run(writer, available_now, spark, settings)
 
 
+def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """One row per record id: its load, customer and receipt time when it first arrived."""
+    first = F.min(F.struct("Load_id", "Received_at", "Customer_id")).alias("first")
+    return spark.read.parquet(output).groupBy("Record_id").agg(first).select("Record_id", "first.*")
+
+
 def _write_batch(output: str):
     """A ``foreachBatch`` function writing each batch to its own folder."""
 

@@ -14,6 +14,7 @@ from ledgerline.operators.records import dedupe_records
 from ledgerline.schema import APPLICATION_SCHEMA, CLEANSED_SCHEMA
 from ledgerline.streaming.jobs import (
     read_daily_totals,
+    read_first_arrivals,
     read_latest,
     start_daily_totals,
     start_load_monitor,
@@ -72,14 +73,29 @@ def test_load_monitor_equals_batch(spark, records, workdir):
 
 def test_stream_dedupe_keeps_first_arrival(spark, records, workdir):
     out = run_in_two_waves(records, workdir, start_stream_dedupe)
-    got = spark.read.parquet(out)
+    got = read_first_arrivals(spark, out)
     assert got.count() == records.select("Record_id").distinct().count()
     firsts = records.groupBy("Record_id").agg(F.min("Load_id").alias("first"))
     wrong = got.join(firsts, "Record_id").where(F.col("Load_id") != F.col("first"))
     assert wrong.count() == 0
 
 
-def test_watermark_drops_rows_older_than_seven_days(spark, workdir):
+def test_first_arrival_does_not_depend_on_batches(spark, records, workdir):
+    loads = [row[0] for row in records.select("Load_id").distinct().collect()]
+    land(records.repartition(3), f"{workdir}/many/landing", loads)
+    found = []
+    for files in (None, 7):
+        out = f"{workdir}/many/out-{files}"
+        start_stream_dedupe(
+            spark, f"{workdir}/many/landing", out, f"{workdir}/many/cp-{files}", files_per_batch=files
+        ).awaitTermination()
+        found.append(normalize(read_first_arrivals(spark, out).collect()))
+    assert found[0] == found[1]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_watermark_drops_rows_older_than_seven_days(spark, workdir, files_per_batch):
+    """The same counts whether a batch holds all loads or a part of one."""
     def row(rid, load, ts):
         return (rid, 1, "A11", "1", "CH1", "B43", "5", None, None, 1, "PS1", None, 1, "PR1",
                 "30", "IP1", None, 1, None, 1, None, None, 1, None, load, "20240101", ts, "f")
@@ -94,10 +110,13 @@ def test_watermark_drops_rows_older_than_seven_days(spark, workdir):
         row(6, 3, t(2024, 1, 4, 8)),    # counted
     ]
     df = spark.createDataFrame(rows, APPLICATION_SCHEMA)
-    landing = f"{workdir}/landing"
-    land(df, landing, [1, 2, 3])
-    start_daily_totals(spark, landing, f"{workdir}/out", f"{workdir}/cp").awaitTermination()
-    got = {r["day"]: (r["rows"], r["kept_rows"]) for r in read_daily_totals(spark, f"{workdir}/out").collect()}
+    work = f"{workdir}/watermark-{files_per_batch}"
+    for record in (1, 2, 3, 4, 5, 6):  # loads 1 to 3 have two files each
+        land(df.where(F.col("Record_id") == record), f"{work}/landing", [(record + 1) // 2])
+    start_daily_totals(
+        spark, f"{work}/landing", f"{work}/out", f"{work}/cp", files_per_batch=files_per_batch
+    ).awaitTermination()
+    got = {r["day"]: (r["rows"], r["kept_rows"]) for r in read_daily_totals(spark, f"{work}/out").collect()}
     assert got == {dt.date(2024, 1, 10): (1, 1), dt.date(2024, 1, 3): (1, 1), dt.date(2024, 1, 4): (1, 1)}
 
 
