@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from ..functions.text import INTEGER_PATTERN
 from ..schema import INTEGER_RECORD_COLUMNS, RECORD_COLUMNS, RECORD_FIELDS
 
-# One field after a separating comma: a quoted field ("" is an escaped quote)
-# or an unquoted run without commas and quotes. Possessive quantifiers keep
-# matching linear on long quoted texts.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field after a separating comma: any text in which commas stand only between
+# quotes. Possessive quantifiers keep matching linear on long quoted texts.
+FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
+# A quoted part of a field; "" within it is an escaped quote.
+QUOTED_PATTERN = r'"([^"]*+(?:""[^"]*+)*+)"'
+
 
 def clean_line(column: str = "Line") -> Column:
     """A line without a leading byte-order mark and one trailing carriage return."""
@@ -33,13 +35,13 @@ def clean_line(column: str = "Line") -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line: commas outside quotes split, quotes removed, ``""`` → ``"``."""
+    """CSV fields of a line: commas outside quotes split, quotes removed, ``""`` → ``"``.
+
+    Quotes may enclose a whole field or any part of it.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-        ).otherwise(f),
+        raw, lambda f: F.regexp_replace(F.regexp_replace(f, QUOTED_PATTERN, "$1"), '""', '"')
     )
 
 
@@ -108,22 +110,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(lines: DataFrame) -> DataFrame:
-    """Typed records of the lines: ``File_key, Line_no`` and the record columns."""
-    classified = classify_lines(lines)
+def records_of(classified: DataFrame) -> DataFrame:
+    """The typed records among classified lines: ``File_key, Line_no`` and the record columns."""
     return classified.where(F.col("_outcome") == "record").select(
         "File_key", "Line_no", *[F.col(f"_v_{c}").alias(c) for c in RECORD_COLUMNS]
     )
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines with the reason each was set aside."""
-    classified = classify_lines(lines)
+def quarantined_of(classified: DataFrame) -> DataFrame:
+    """The malformed lines among classified lines, with the reason each was set aside."""
     return classified.where(F.col("_outcome") == "quarantined").select(
         "File_key", "Line_no", "Line", "reason"
     )
 
 
+def read_records(lines: DataFrame) -> DataFrame:
+    """Typed records of the lines."""
+    return records_of(classify_lines(lines))
+
+
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines with the reason each was set aside."""
+    return quarantined_of(classify_lines(lines))
+
+
 def file_profile(lines: DataFrame) -> DataFrame:
     """Per file: line counts by outcome, byte-order mark, line ending, distinct records."""
     classified = classify_lines(lines)

@@ -3,7 +3,9 @@ cleanse the records, and profile the files."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import landing
 from ..operators.cleanse import cleanse_credit
@@ -31,10 +33,14 @@ def run_feed_cleanse(
     inference), appends malformed lines with file key, line number and reason
     to ``quarantine`` (Parquet), cleanses the records and appends them as CSV
     to ``output``. Returns the cleansed records as a lazy DataFrame.
+
+    Lines are read and parsed once; the parsed lines stay on the executors'
+    disks for both outputs and the returned records.
     """
-    lines = read_lines(spark, root)
-    landing.quarantine_lines(lines).write.mode("append").parquet(quarantine)
-    cleansed = cleanse_credit(landing.read_records(lines))
+    parsed = landing.classify_lines(read_lines(spark, root)).drop("_clean", "_header", "_fields")
+    parsed = parsed.where(F.col("_outcome") != "skipped").persist(StorageLevel.DISK_ONLY)
+    landing.quarantined_of(parsed).write.mode("append").parquet(quarantine)
+    cleansed = cleanse_credit(landing.records_of(parsed))
     csv_append(cleansed, output)
     return cleansed
 

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def path_below(spark: SparkSession, root: str, file_path: Column) -> Column:
+    """The path of a file relative to ``root``; a file that is itself the root has its name.
+
+    ``file_path`` is an encoded URI as in a file's metadata. The root is read the
+    way the file system reads it, with or without scheme. A file elsewhere is an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = system.makeQualified(path).toUri().getPath().rstrip("/")
+    # A plus sign stands for itself in a path, not for a space.
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    full = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return (
+        F.when(full.startswith(f"{base}/"), F.substring(full, len(base) + 2, 1 << 30))
+        .when(full == base, F.substring_index(full, "/", -1))
+        .otherwise(F.raise_error(F.concat(full, F.lit(f" is not below {base}"))))
+    )
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: ``File_key, Line_no, Line``.
 
@@ -35,10 +52,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    prefix = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root.rstrip("/")) + "/"
-    start = F.instr(F.col("_path"), prefix) + len(prefix)
     return raw.join(offsets, ["_path", "_block"]).select(
-        F.col("_path").substr(start, F.length("_path")).alias("File_key"),
+        path_below(spark, root, F.col("_path")).alias("File_key"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("Line_no"),
         "Line",
     )

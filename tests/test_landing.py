@@ -166,3 +166,27 @@ def test_parser_matches_python_csv(spark, data_dir, scale):
         assert got[k] == v, k
     got_bad = {(r["File_key"], r["Line_no"]): r["reason"] for r in landing.quarantine_lines(lines).collect()}
     assert got_bad == bad
+
+
+@pytest.mark.parametrize(
+    ("line", "fields"),
+    [
+        ('"a"b,c', ["ab", "c"]),
+        ('ab "c,d" e,f', ["ab c,d e", "f"]),
+        ('"a ""b"", c",,"",x', ['a "b", c', "", "", "x"]),
+        ("", [""]),
+    ],
+)
+def test_quotes_may_enclose_any_part_of_a_field(spark, line, fields):
+    df = spark.createDataFrame([(line,)], "Line string")
+    assert df.select(landing.split_fields(F.col("Line"))).first()[0] == fields
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_file_keys_are_paths_below_the_root(spark, workdir, scheme):
+    folder = os.path.join(workdir, "in box", "day+1 50%")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a b.csv"), "w") as f:
+        f.write("x\n")
+    root = f"{scheme}{workdir}/in box"
+    assert [r["File_key"] for r in read_lines(spark, root).collect()] == ["day+1 50%/a b.csv"]
