@@ -47,15 +47,19 @@ NUMERIC_FEATURES = (
 )
 
 
-def model_features(cleansed: DataFrame) -> DataFrame:
-    """Cleansed rows with numeric features as doubles and the label ``bad``."""
+def model_features(cleansed: DataFrame, max_age: float = 120.0, max_duration: float = 240.0) -> DataFrame:
+    """Cleansed rows with numeric features as doubles and the label ``bad``.
+
+    Ages in years and durations in months outside 0 to ``max_age`` and
+    ``max_duration`` count as the nearest bound: mistyped values would
+    otherwise outweigh all others in the regression.
+    """
     numeric = {f"num_{c}": parse_number(F.col(c).cast("string"), "double") for c in NUMERIC_FEATURES}
-    # Amounts are heavy-tailed: use a signed log. Implausible ages and
-    # durations are clipped to a plausible range.
+    # Amounts are heavy-tailed: use a signed log.
     amount = numeric["num_Credit_amount"]
     numeric["num_Credit_amount"] = F.signum(amount) * F.log1p(F.abs(amount))
-    numeric["num_Age"] = F.least(F.greatest(numeric["num_Age"], F.lit(0.0)), F.lit(120.0))
-    numeric["num_Duration"] = F.least(F.greatest(numeric["num_Duration"], F.lit(0.0)), F.lit(240.0))
+    numeric["num_Age"] = F.least(F.greatest(numeric["num_Age"], F.lit(0.0)), F.lit(max_age))
+    numeric["num_Duration"] = F.least(F.greatest(numeric["num_Duration"], F.lit(0.0)), F.lit(max_duration))
     # Category labels get a prefix: ML attribute names may not be empty text.
     categories = {f"cat_{c}": F.concat(F.lit("="), F.col(c)) for c in CATEGORICAL_FEATURES}
     return cleansed.withColumns({**numeric, **categories}).withColumn(
@@ -103,9 +107,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("Record_id", vector_to_array("probability")[1].alias("p_bad"))
 
 
-def train_and_score(current_cleansed: DataFrame, holdout_mod: int = 10, train_below: int = 8) -> DataFrame:
+def train_and_score(
+    current_cleansed: DataFrame, model_dir: str, holdout_mod: int = 10, train_below: int = 8
+) -> DataFrame:
     """Train on labelled records with ``Record_id mod holdout_mod < train_below``;
-    score every other record (held-out and unlabelled)."""
+    score every other record (held-out and unlabelled).
+
+    The model is saved to the new folder ``model_dir`` and scoring uses the saved
+    one. A freshly fitted model refers to its training data and session, which
+    cannot always be sent to tasks.
+    """
     in_train = F.col("Risk").isNotNull() & ((F.col("Record_id") % holdout_mod) < train_below)
-    model = fit_risk_model(current_cleansed.where(in_train))
-    return score(model, current_cleansed.where(~in_train))
+    fit_risk_model(current_cleansed.where(in_train)).save(model_dir)
+    return score(PipelineModel.load(model_dir), current_cleansed.where(~in_train))

@@ -7,6 +7,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from ..operators import records as R
 from ..operators import reports as Q
 from ..operators.cleanse import cleanse_credit as cleanse_rows
 from ..operators.cleanse import quarantine_dropped
-from ..sources.tables import read_table
+from ..schema import REQUIRED_COLUMNS
+from ..sources.tables import read_table, scratch_dir
 
 
 def applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +31,13 @@ def cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse_rows(applications(spark, tables_dir))
 
 
+def current_cleansed(spark: SparkSession, tables_dir: str, columns: Iterable[str]) -> DataFrame:
+    """Cleansed current records; of other columns than ``columns`` only those that it needs are read."""
+    needed = {*columns, *REQUIRED_COLUMNS, "Record_id", "Load_id", "Received_at"}
+    rows = applications(spark, tables_dir)
+    return cleanse_rows(R.dedupe_records(rows.select(*[c for c in rows.columns if c in needed])))
+
+
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dedupe_records(applications(spark, tables_dir))
 
@@ -57,8 +67,7 @@ def month_by_file_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = cleanse_rows(R.dedupe_records(applications(spark, tables_dir)))
-    return Q.customer_exposure(current)
+    return Q.customer_exposure(current_cleansed(spark, tables_dir, ["Customer_id", "Risk"]))
 
 
 def top_customers_by_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,10 +153,13 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad-risk probability for held-out and unlabelled current records."""
-    from ..operators.model import train_and_score
+    from ..operators.model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, train_and_score
 
-    current = cleanse_rows(R.dedupe_records(applications(spark, tables_dir)))
-    return train_and_score(current)
+    current = current_cleansed(spark, tables_dir, [*CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "Risk"])
+    # Every fitting stage reads the records again, so they are de-duplicated once and kept.
+    work = scratch_dir(spark, "risk_model")
+    current.write.parquet(f"{work}/records")
+    return train_and_score(spark.read.parquet(f"{work}/records"), f"{work}/model")
 
 
 def preview_cleansed(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
