@@ -7,8 +7,6 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from ..operators import records as R
 from ..operators import reports as Q
 from ..operators.cleanse import cleanse_credit as cleanse_rows
 from ..operators.cleanse import quarantine_dropped
-from ..schema import REQUIRED_COLUMNS
 from ..sources.tables import read_table, scratch_dir
 
 
@@ -31,11 +28,13 @@ def cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse_rows(applications(spark, tables_dir))
 
 
-def current_cleansed(spark: SparkSession, tables_dir: str, columns: Iterable[str]) -> DataFrame:
-    """Cleansed current records; of other columns than ``columns`` only those that it needs are read."""
-    needed = {*columns, *REQUIRED_COLUMNS, "Record_id", "Load_id", "Received_at"}
-    rows = applications(spark, tables_dir)
-    return cleanse_rows(R.dedupe_records(rows.select(*[c for c in rows.columns if c in needed])))
+def current_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed current records.
+
+    All columns are read: they decide which of two versions received at the same
+    time is the current one, so every report picks the same.
+    """
+    return cleanse_rows(R.dedupe_records(applications(spark, tables_dir)))
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def month_by_file_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.customer_exposure(current_cleansed(spark, tables_dir, ["Customer_id", "Risk"]))
+    return Q.customer_exposure(current_cleansed(spark, tables_dir))
 
 
 def top_customers_by_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +154,8 @@ def risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad-risk probability for held-out and unlabelled current records."""
     from ..operators.model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, train_and_score
 
-    current = current_cleansed(spark, tables_dir, [*CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "Risk"])
+    columns = ["Record_id", "Risk", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
+    current = current_cleansed(spark, tables_dir).select(columns)
     # Every fitting stage reads the records again, so they are de-duplicated once and kept.
     work = scratch_dir(spark, "risk_model")
     current.write.parquet(f"{work}/records")
