@@ -77,6 +77,20 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n"))
 
 
+def held_counts(counts: DataFrame, most: int = HELD_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The words seen most, at most ``most`` and the end of a text, ascending, with their training counts.
+
+    How many words are seen how often, by powers of 1.1, tells from which count
+    on they are few enough, so no other word reaches the driver.
+    """
+    level = F.floor(F.log("seen") / float(np.log(1.1)))
+    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    fit = levels["level"][levels["count"].cumsum() <= most]
+    few = level >= int(fit.min()) if len(fit) else F.lit(False)
+    top = counts.where(few | (F.col("word") == int(END))).toPandas().sort_values("word")
+    return top["word"].to_numpy(np.int64), top["n"].to_numpy(float)
+
+
 def units(code: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The clustering unit of each token: a frequent word, an ending, or the end of a text."""
     found = (code & (ENDINGS - 1)) + FREQUENT
@@ -211,8 +225,7 @@ def scored_texts(docs: DataFrame, text: str, training: str) -> DataFrame:
     counts = stored(token_counts(read))
     total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = fit_classes(read.where("training"), counts)
-    top = counts.orderBy(F.desc("seen"), "word").limit(HELD_WORDS).toPandas().sort_values("word")
-    held, held_counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(float)
+    held, held_n = held_counts(counts)
 
     added = {
         "n_tokens": "long", "__known": "long", "__counted": "double", "__classes": "double", "__rare": "array<long>",
@@ -227,7 +240,7 @@ def scored_texts(docs: DataFrame, text: str, training: str) -> DataFrame:
                 n = part.num_rows
                 at = np.searchsorted(held, code).clip(max=len(held) - 1)
                 found = held[at] == code
-                count = held_counts[at]
+                count = held_n[at]
                 rare = np.concatenate([[0], np.cumsum(np.bincount(of[~found], minlength=n))]).astype(np.int32)
                 scores = [
                     pa.array(np.bincount(of, minlength=n)),

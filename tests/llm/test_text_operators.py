@@ -95,6 +95,17 @@ def test_class_model_base_score_and_gain(odd):
     assert class_model.scored_texts(rows.where("false"), "text", "training").count() == 0
 
 
+def test_words_held_by_every_task_are_those_seen_most(spark):
+    counts = spark.createDataFrame(
+        [(int(class_model.END), 9, 8), *((i, 100 - i, 50) for i in range(1, 60))], "word long, seen long, n long"
+    ).checkpoint()
+    for most in (0, 1, 10, 60):
+        words, n = class_model.held_counts(counts, most)
+        assert words[0] == class_model.END and n[0] == 8 and len(words) <= most + 1
+        assert sorted(words[1:]) == list(range(1, len(words)))
+    assert len(words) == 60
+
+
 def test_languages(odd):
     found = {row["doc_id"]: row for row in language_id.identified(odd).collect()}
     for i in range(40):
