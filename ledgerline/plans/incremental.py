@@ -17,29 +17,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.cleanse import cleanse_credit
 from ..operators.joins import broadcast_if_small
 from ..schema import CLEANSED_SCHEMA
+from ..sources.files import read_or_empty
 
 BOOKMARK_SCHEMA = T.StructType(
     [T.StructField("Source_file", T.StringType()), T.StructField("run_id", T.StringType())]
 )
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_bookmark(spark: SparkSession, bookmark: str) -> DataFrame:
     """Processed files and the run that committed each."""
-    return _read(spark, bookmark, BOOKMARK_SCHEMA)
+    return read_or_empty(spark, bookmark, BOOKMARK_SCHEMA)
 
 
 def run_incremental_cleanse(
@@ -77,5 +68,5 @@ def read_committed(
     """All cleansed rows of committed runs."""
     full = T.StructType(schema.fields + [T.StructField("run_id", T.StringType())])
     runs = read_bookmark(spark, bookmark).select("run_id").distinct()
-    rows = _read(spark, output, full)
+    rows = read_or_empty(spark, output, full)
     return rows.join(runs, "run_id", "left_semi").select(*schema.fieldNames())

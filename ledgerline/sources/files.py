@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ..schema import APPLICATION_SCHEMA
 
@@ -26,6 +27,16 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {"enforceSchema": "false", "mode": "FAILFAST"}
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Parquet files under ``path`` read with ``schema``; no rows when it is missing."""
+    try:
+        return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,

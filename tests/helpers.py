@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("applications", "load_log", "object_listing", "landing_lines", "code_labels")
+TABLES = ("applications", "load_log", "object_listing", "landing_lines", "ledger_changes", "code_labels")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
