@@ -6,6 +6,7 @@ Examples::
     python -m ledgerline.cli stage --input s3a://landing/20240101/ --root s3a://loads/ --day 20240101
     python -m ledgerline.cli finalize --root s3a://loads/ --loadid 7
     python -m ledgerline.cli audited-load --input s3a://landing/ --root s3a://loads/ [--day 20240101]
+    python -m ledgerline.cli roll-back --root s3a://loads/ --loadid 7
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--day", default=None, help="run day, yyyyMMdd, for records without one")
     a.add_argument("--loadid", type=int, default=None, help="load id for records without one; default: the next")
     a.add_argument("--resume", action="store_true", help="skip complete loads, to finish a stopped run")
+
+    r = sub.add_parser("roll-back", help="remove one load's rows and reset its ledger entry")
+    r.add_argument("--root", required=True)
+    r.add_argument("--loadid", type=int, required=True)
     return p
 
 
@@ -66,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         records = read_records(spark, args.input, args.format)
         records = loads.assign_load(spark, records, args.root, args.day, args.loadid)
         loads.audited_load(spark, records, args.root, cleanse_credit, resume=args.resume)
+    elif args.command == "roll-back":
+        loads.roll_back_load(spark, args.root, args.loadid, loads.read_stage_schema_from_files(spark, args.root))
     return 0
 
 
