@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -265,17 +266,28 @@ def in_blocks(groups: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``__row``, the same for each row whenever the stored table is read."""
-    return docs.withColumn("__row", F.monotonically_increasing_id())
+    """``docs`` with ``__row``, which names the same row in every read, however the files are split.
+
+    Rows of Parquet files are named by file and place in it. Others, and rows made
+    of one stored row, are numbered once and stored.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    try:
+        rows = docs.withColumn("__row", place)
+    except AnalysisException:
+        rows = None
+    if rows is None or not rows.groupBy("__row").count().where("count > 1").isEmpty():
+        rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    return rows
 
 
-def linked_rows(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """``__row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``first`` of every row of ``docs``.
+def linked_rows(rows: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """``__row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``first`` of all ``numbered`` rows.
 
     ``first`` is true for one row of each component and for rows linked with
     nothing. The other columns are those of ``linked_documents``.
     """
-    rows = numbered(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "__row")
+    rows = rows.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "__row")
     known = stored(gram_sets(rows, "text", size, wanted=False))
     groups = components(candidate_edges(stored(shared_entries(index_entries(rows, "text", size, percent)))))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
@@ -307,10 +319,10 @@ def linked_documents(
     only shingle. ``component_id`` is the smallest id that links lead to. Null,
     empty and wordless texts have no shingles and are linked with nothing.
     Repeated rows and ids are linked like any others; a row without an id gets
-    one of its component, if any has. ``docs`` is read several times and should be
-    a stored table, so that its rows come in the same order.
+    one of its component, if any has. ``docs`` is read several times; all but
+    Parquet tables are stored first.
     """
-    return linked_rows(docs, doc_id, text, size, percent).select("doc_id", "n_shingles", "component_id")
+    return linked_rows(numbered(docs), doc_id, text, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_copies(
@@ -320,5 +332,6 @@ def without_near_copies(
 
     Texts without words all stay. See ``linked_documents``.
     """
-    copies = linked_rows(docs, doc_id, text, size, percent).where(~F.col("first")).select("__row")
-    return numbered(docs).join(copies, "__row", "left_anti").drop("__row")
+    rows = numbered(docs)
+    copies = linked_rows(rows, doc_id, text, size, percent).where(~F.col("first")).select("__row")
+    return rows.join(copies, "__row", "left_anti").drop("__row")

@@ -213,3 +213,20 @@ def test_url_rules_and_models(spark):
     assert (found[405]["rule"], found[406]["path"], found[406]["rule"]) == (None, "/a", "org/")
     assert (found[403]["verdict"], found[404]["verdict"]) == ("block", "allow")
     assert all(found[i]["host"] == found[i]["path"] == "" and found[i]["rule"] is None for i in (400, 401, 402))
+
+
+def test_near_copies_are_dropped_however_files_are_split(spark, workdir):
+    # Made-up texts: ids 0 to 39 differ, 100 to 139 repeat them.
+    rows = [(i + 100 * copy, prose(WORDS, 60 + i, i)) for i in range(40) for copy in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(9).write.parquet(f"{workdir}/docs")
+    docs = spark.read.parquet(f"{workdir}/docs")
+    expected = {r["component_id"] for r in linked_documents(docs).collect()}
+    left = without_near_copies(docs)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert sorted(r["doc_id"] for r in left.collect()) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    twice = docs.withColumn("part", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert without_near_copies(twice).count() == len(expected)
