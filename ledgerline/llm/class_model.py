@@ -4,8 +4,10 @@ Exchange clustering puts words into classes so that a word's class says as much
 as possible about the next word's class. A text's probability is the product of
 class transitions and of each word's share of its class.
 
-Frequent words are clustered one by one. All others are clustered by their
-ending, so that words never seen before have a class too.
+Every training word has a class of its own. The most frequent words and the
+endings of all others are clustered first, one move at a time. From there all
+words move at once, each to the class that fits its neighbours best, for some
+rounds. Words never seen in training have the class of their ending.
 """
 
 from __future__ import annotations
@@ -23,13 +25,17 @@ from ledgerline.llm.words import Texts, chunks, mix, read_texts
 
 # Added to every count, so that a word never seen has a chance.
 ADDED = 0.1
-# Words with a unit of their own, and units of endings, in the clustering.
+# Words with a unit of their own, and units of endings, in the first clustering.
 FREQUENT = 500
 ENDINGS = 128
 CLASSES = 48
 # Words whose counts every task holds; counts of rarer ones are looked up by a join.
 HELD_WORDS = 200_000
 TRANSITION_SMOOTHING = 20.0
+# Times that all words may move.
+ROUNDS = 3
+# What is counted of a word: classes before it, classes after it, itself after itself, and its class.
+AFTER, OWN, CLASS, CELLS = CLASSES, 2 * CLASSES, 2 * CLASSES + 1, 2 * CLASSES + 2
 END = np.int64(-ENDINGS)
 UNITS = FREQUENT + ENDINGS + 1
 
@@ -119,15 +125,16 @@ def unit_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return pairs.reshape(UNITS, UNITS)
 
 
+def weight(x: np.ndarray) -> np.ndarray:
+    """What counts add to the information between neighbouring classes."""
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = 10) -> np.ndarray:
     """The class of each unit, by moving one unit at a time to the class that gains most information.
 
     The last unit, the end of a text, keeps the last class to itself.
     """
-
-    def weight(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     count = pairs.sum(axis=0)
     order = np.argsort(-count[:-1], kind="stable")
     of = np.full(len(pairs), classes - 2)
@@ -169,45 +176,238 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = 10) -> np.
     return of
 
 
+def best_classes(cells: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class that gains most information for each word (a row of ``cells``) if no other word moves."""
+    old = cells[:, CLASS].astype(int)
+    row = np.arange(len(cells))
+    before, after, own = cells[:, :AFTER], cells[:, AFTER:OWN], cells[:, OWN]
+    count = before.sum(axis=1) + own
+    total = np.zeros((len(cells), CLASSES))
+    for counts, others, table in ((after, before, between), (before, after, between.T)):
+        word, near = np.nonzero(counts)
+        n = counts[word, near][:, None]
+        rest = table.T[near]
+        rest[np.arange(len(word)), old[word]] -= n[:, 0]
+        same = near == old[word]
+        rest[same] -= others[word[same]]
+        gain = weight(rest + n) - weight(rest)
+        gain[np.arange(len(word)), near] = 0
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        if len(word):
+            total[word[starts]] += np.add.reduceat(gain, starts)
+    both = before + after + own[:, None]
+    rest = np.tile(between.diagonal(), (len(cells), 1))
+    rest[row, old] -= both[row, old]
+    total += weight(rest + both) - weight(rest)
+    size = np.tile(between.sum(axis=0), (len(cells), 1))
+    size[row, old] -= count
+    total -= 2 * (weight(size + count[:, None]) - weight(size))
+    new = np.argmax(total[:, :-1], axis=1)
+    return np.where((old == CLASSES - 1) | (total[row, new] <= total[row, old] + 1e-6), old, new)
+
+
+def dealt(word: np.ndarray, cell: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Counts of words as one row for each of ``parts`` parts of the vocabulary."""
+    part = (mix(word) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1)).astype(np.int32)
+    lists = [
+        pa.ListArray.from_arrays(ends, pa.array(x[order].astype(kind)))
+        for x, kind in ((word, np.int64), (cell, np.int32), (n, np.int64))
+    ]
+    return pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), *lists], names=["part", "word", "cell", "n"])
+
+
+DEALT = "part int, word array<long>, cell array<int>, n array<long>"
+
+
+def word_runs(training: DataFrame, held: np.ndarray) -> DataFrame:
+    """The tokens of the training texts in order: places in ``held``, or -1 and less for places in ``rare``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                code, _ = tokens(read_texts(part.column("text"), lower=True))
+                at = np.searchsorted(held, code).clip(max=len(held) - 1)
+                rare = held[at] != code
+                at[rare] = -1 - np.arange(rare.sum())
+                lists = [pa.array([at.astype(np.int32)]), pa.array([code[rare]])]
+                yield pa.record_batch(lists, names=["at", "rare"])
+
+    return stored(training.select("text").mapInArrow(read, "at array<int>, rare array<long>"))
+
+
+def neighbours(batch: pa.RecordBatch, held: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of each run: places and words of all tokens but the last, with the end of a text before them, and of all tokens."""
+    end = int(np.searchsorted(held, END))
+    lists = [(x.offsets.to_numpy(), x.values.to_numpy()) for x in (batch.column("at"), batch.column("rare"))]
+    for i in range(batch.num_rows):
+        at, rare = (values[ends[i] : ends[i + 1]] for ends, values in lists)
+        word = held[at.clip(min=0)]
+        word[at < 0] = rare
+        yield np.append(end, at[:-1]), np.append(END, word[:-1]), at, word
+
+
+def neighbour_counts(runs: DataFrame, held: np.ndarray, classes: DataFrame, parts: int) -> DataFrame:
+    """What is counted of every training word, a part of the vocabulary in a row, and ``between``, its share of the
+    counts of neighbouring classes.
+
+    Tasks hold the classes of the ``held`` words; those of rarer neighbours are joined.
+    """
+    of = held_classes(classes, held)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(held) * CELLS, np.int32)
+        rare: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for a, word_a, b, word_b in neighbours(batch, held):
+                same = word_a == word_b
+                for at, word, other, first in ((b, word_b, a, 0), (a, word_a, b, AFTER)):
+                    use = (other >= 0) & ~same
+                    cell = first + of[other[use]]
+                    at, word = at[use], word[use]
+                    np.add.at(counts, at[at >= 0].astype(np.int64) * CELLS + cell[at >= 0], 1)
+                    rare.append((word[at < 0], cell[at < 0]))
+                rare.append((word_b[same], np.full(same.sum(), OWN)))
+            if sum(len(x) for x, _ in rare) > 2_000_000:
+                word, cell = (np.concatenate(x) for x in zip(*rare, strict=True))
+                yield dealt(word, cell, np.ones(len(word)), parts)
+                rare.clear()
+        at = np.flatnonzero(counts)
+        word, cell = (np.concatenate(x) for x in zip((held[at // CELLS], at % CELLS), *rare, strict=True))
+        yield dealt(word, cell, np.append(counts[at], np.ones(len(word) - len(at))), parts)
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, word_a, b, word_b in neighbours(batch, held):
+                apart = word_a != word_b
+                for at, word, other, first in ((a, word_a, word_b, 0), (b, word_b, word_a, AFTER)):
+                    use = (at < 0) & apart
+                    columns = [pa.array(word[use]), pa.array(other[use]), pa.array(np.full(use.sum(), first, np.int32))]
+                    yield pa.record_batch(columns, names=["word", "other", "first"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list[np.ndarray]] = []
+        for batch in batches:
+            found.append([batch.column(k).to_numpy() for k in ("word", "cell", "n")])
+            if sum(len(x[0]) for x in found) > 2_000_000:
+                yield dealt(*(np.concatenate(x) for x in zip(*found, strict=True)), parts)
+                found.clear()
+        if found:
+            yield dealt(*(np.concatenate(x) for x in zip(*found, strict=True)), parts)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch.column(k).flatten().to_numpy() for k in ("word", "cell", "n")] for batch in batches]
+        if not sum(len(x[0]) for x in held):
+            return
+        word, cell, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        words, which = np.unique(word, return_inverse=True)
+        counts = np.bincount(which * CELLS + cell, n, len(words) * CELLS).reshape(-1, CELLS)
+        between = np.zeros((CLASSES, CLASSES))
+        own = counts[:, CLASS].astype(int)
+        np.add.at(between, own, counts[:, AFTER:OWN])
+        np.add.at(between, (own, own), counts[:, OWN])
+        at = np.flatnonzero(counts)
+        lists = [pa.array([x]) for x in (words, at.astype(np.int32), counts.ravel()[at].astype(np.int64), between.ravel())]
+        yield pa.record_batch(lists, names=["word", "cell", "n", "between"])
+
+    edges = runs.mapInArrow(far, "word long, other long, first int").join(classes, "word")
+    rows = edges.select(F.col("other").alias("word"), (F.col("first") + F.col("class")).alias("cell"), F.lit(1).alias("n"))
+    rows = rows.union(classes.select("word", F.lit(CLASS), "class"))
+    found = runs.mapInArrow(near, DEALT).union(rows.mapInArrow(deal, DEALT)).repartitionById(parts, "part")
+    return stored(
+        found.mapInArrow(gather, "word array<long>, cell array<int>, n array<long>, between array<double>")
+    )
+
+
+def moved(counts: DataFrame, between: np.ndarray) -> DataFrame:
+    """``word`` and its new ``class`` for all words of ``neighbour_counts``."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                word, cell, n = (batch.column(k)[i].values.to_numpy() for k in ("word", "cell", "n"))
+                for start in range(0, len(word), 1000):
+                    some = word[start : start + 1000]
+                    low, high = np.searchsorted(cell, [start * CELLS, (start + len(some)) * CELLS])
+                    cells = np.zeros(len(some) * CELLS)
+                    cells[cell[low:high] - start * CELLS] = n[low:high]
+                    new = best_classes(cells.reshape(-1, CELLS), between)
+                    yield pa.record_batch([pa.array(some), pa.array(new.astype(np.int32))], names=["word", "class"])
+
+    return stored(counts.select("word", "cell", "n").mapInArrow(move, "word long, class int"))
+
+
+def held_classes(classes: DataFrame, held: np.ndarray) -> np.ndarray:
+    """The classes of the ``held`` words; -1 for those without one."""
+    wanted = classes.sparkSession.createDataFrame(pa.table({"word": held}))
+    found = classes.join(F.broadcast(wanted), "word").toPandas()
+    of = np.full(len(held), -1)
+    of[np.searchsorted(held, found["word"])] = found["class"]
+    return of
+
+
 @dataclass
 class ClassModel:
-    """Base-10 log chances of class transitions, and of a class's words per counted occurrence."""
+    """Classes of endings, and base-10 log chances of class transitions, and of a class's words per counted occurrence."""
 
-    frequent: np.ndarray
-    of: np.ndarray
+    endings: np.ndarray
     transition: np.ndarray
     emission: np.ndarray
 
-    def score(self, code: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-        """Per text, the log chance of its tokens but for each token's own count."""
-        cls = self.of[units(code, self.frequent)]
-        before = np.append(self.of[-1], cls[:-1])
+    def score(self, cls: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+        """Per text, the log chance of its tokens, given by class, but for each token's own count."""
+        before = np.append(CLASSES - 1, cls[:-1])
         return np.bincount(text, self.transition[before, cls] + self.emission[cls], n)
 
 
-def fit_classes(training: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the words of the training texts and estimate the model."""
+def first_classes(training: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Classes of all training words, from a clustering of frequent words and endings, and those of the endings."""
     top = counts.where((F.col("n") > 0) & (F.col("word") != int(END))).orderBy(F.desc("n"), "word").limit(FREQUENT)
     frequent = np.sort(top.toPandas()["word"].to_numpy(np.int64))
-    pairs = unit_pairs(training, frequent)
-    of = exchange(pairs)
-    member = np.eye(CLASSES)[of]
-    between = member.T @ pairs @ member
+    of = exchange(unit_pairs(training, frequent))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = of[units(batch.column("word").to_numpy(), frequent)].astype(np.int32)
+            yield pa.record_batch([batch.column("word"), pa.array(found)], names=["word", "class"])
+
+    words = counts.where("n > 0").select("word").mapInArrow(classify, "word long, class int")
+    return stored(words), of[FREQUENT : FREQUENT + ENDINGS]
+
+
+def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tuple[DataFrame, ClassModel]:
+    """The classes of all words of the training texts, and the model estimated from them.
+
+    Moves of many words at once can lose information; the last classes before a loss are kept.
+    """
+    classes, endings = first_classes(training, counts)
+    runs = word_runs(training, held)
+    parts = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best, between, kept = -np.inf, np.zeros((CLASSES, CLASSES)), classes
+    for left in range(ROUNDS, -1, -1):
+        found = neighbour_counts(runs, held, classes, parts)
+        sums = found.select(F.posexplode("between")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
+        now = np.zeros(CLASSES * CLASSES)
+        now[sums["pos"]] = sums["n"]
+        now = now.reshape(CLASSES, CLASSES)
+        information = weight(now).sum() - weight(now.sum(axis=0)).sum() - weight(now.sum(axis=1)).sum()
+        if information <= best:
+            break
+        best, between, kept = information, now, classes
+        if left:
+            classes = moved(found, between)
     size = between.sum(axis=0)
     share = (size + 1) / (size + 1).sum()
     transition = (between + TRANSITION_SMOOTHING * share) / (between.sum(axis=1) + TRANSITION_SMOOTHING)[:, None]
-    endings = (
-        counts.where("n > 0").groupBy(F.col("word").bitwiseAND(ENDINGS - 1).alias("ending")).count().toPandas()
-    )
-    distinct = np.zeros(UNITS)
-    distinct[FREQUENT + endings["ending"].to_numpy(int)] = endings["count"]
-    distinct -= np.bincount(FREQUENT + (frequent & (ENDINGS - 1)), minlength=UNITS)
-    distinct[: len(frequent)] = 1
-    words = member.T @ distinct.clip(0)
-    return ClassModel(frequent, of, np.log10(transition), -np.log10(size + ADDED * (words + 1)))
+    distinct = kept.groupBy("class").count().toPandas()
+    words = np.zeros(CLASSES)
+    words[distinct["class"]] = distinct["count"]
+    return kept, ClassModel(endings, np.log10(transition), -np.log10(size + ADDED * (words + 1)))
 
 
-def scored_texts(docs: DataFrame, text: str, training: str) -> DataFrame:
+def scored_texts(docs: DataFrame, text: str, training: str, held_words: int = HELD_WORDS) -> DataFrame:
     """``docs`` without the text, with the log10 probability of each text.
 
     Learns from rows whose boolean column ``training`` is true, and scores all.
@@ -217,18 +417,24 @@ def scored_texts(docs: DataFrame, text: str, training: str) -> DataFrame:
     With no training rows all texts are unknown and get finite scores. Repeated
     rows are scored each; columns of the added names are replaced.
 
-    A text's rare words go to where their counts are: occurrences and counts are
-    joined by word, after the frequent ones, held by every task, are dealt with.
+    A text's rare words go to where their counts and classes are: these are joined
+    by word, after the frequent ones, at most ``held_words`` held by every task,
+    are dealt with.
     """
     source = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     read = source.select(F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counts = stored(token_counts(read))
     total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit_classes(read.where("training"), counts)
-    held, held_n = held_counts(counts)
+    held, held_n = held_counts(counts, held_words)
+    if not len(held):
+        held, held_n = np.array([END]), np.zeros(1)
+    classes, model = fit_classes(read.where("training"), counts, held)
+    held_of = held_classes(classes, held)
+    held_of = np.where(held_of < 0, model.endings[held & (ENDINGS - 1)], held_of)
+    held_of[held == END] = CLASSES - 1
 
     added = {
-        "n_tokens": "long", "__known": "long", "__counted": "double", "__classes": "double", "__rare": "array<long>",
+        "n_tokens": "long", "__known": "long", "__counted": "double", "__classes": "array<tinyint>", "__rare": "array<long>",
     }
     rows = source.withColumn("__row", F.monotonically_increasing_id())
     kept = [name for name in rows.columns if name != text]
@@ -241,38 +447,57 @@ def scored_texts(docs: DataFrame, text: str, training: str) -> DataFrame:
                 at = np.searchsorted(held, code).clip(max=len(held) - 1)
                 found = held[at] == code
                 count = held_n[at]
-                rare = np.concatenate([[0], np.cumsum(np.bincount(of[~found], minlength=n))]).astype(np.int32)
+                rare, every = (
+                    np.concatenate([[0], np.cumsum(np.bincount(x, minlength=n))]).astype(np.int32) for x in (of[~found], of)
+                )
                 scores = [
                     pa.array(np.bincount(of, minlength=n)),
                     pa.array(np.bincount(of[found], count[found] > 0, n).astype(np.int64)),
                     pa.array(np.bincount(of[found], np.log10(count[found] + ADDED), n)),
-                    pa.array(model.score(code, of, n)),
+                    pa.ListArray.from_arrays(every, pa.array(np.where(found, held_of[at], -1).astype(np.int8))),
                     pa.ListArray.from_arrays(rare, code[~found]),
                 ]
                 yield pa.RecordBatch.from_arrays([*(part.column(k) for k in kept), *scores], names=[*kept, *added])
 
     found = stored(rows.mapInArrow(score, widened(rows.drop(text).schema, added)))
     count = F.coalesce("n", F.lit(0))
+    ending = F.element_at(F.lit(model.endings.tolist()), (F.col("word").bitwiseAND(ENDINGS - 1) + 1).cast("int"))
+    known = counts.select("word", "n").join(classes, "word", "left")
     rare = (
-        found.select("__row", F.explode("__rare").alias("word"))
-        .join(counts.select("word", "n"), "word", "left")
+        found.select("__row", F.posexplode("__rare").alias("place", "word"))
+        .join(known, "word", "left")
         .groupBy("__row")
         .agg(
             F.sum(F.when(count > 0, 1).otherwise(0)).alias("__rare_known"),
             F.sum(F.log10(count + ADDED)).alias("__rare_counted"),
+            F.collect_list(F.col("place") * CLASSES + F.coalesce("class", ending)).alias("__rare_classes"),
         )
     )
+
+    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cls, rare = (batch.column(k) for k in ("__classes", "__rare_classes"))
+            found = np.zeros(batch.num_rows)
+            for i in range(batch.num_rows):
+                of = cls[i].values.to_numpy().astype(int)
+                if rare[i].is_valid:
+                    of[of < 0] = np.sort(rare[i].values.to_numpy()) % CLASSES
+                found[i] = model.score(of, np.zeros(len(of), int), 1)[0]
+            columns = [batch.column(k) for k in scored.names[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], names=scored.names)
+
+    joined = found.drop("__rare").join(rare, "__row", "left")
+    scored = widened(joined.drop("__classes", "__rare_classes").schema, {"__class_score": "double"})
     counted = F.col("__counted") + F.coalesce("__rare_counted", F.lit(0.0))
     return (
-        found.drop("__rare")
-        .join(rare, "__row", "left")
+        joined.mapInArrow(classed, scored)
         .withColumns(
             {
                 "n_known": F.col("__known") + F.coalesce("__rare_known", F.lit(0)),
                 "train_tokens": F.lit(total).cast("long"),
                 "base_score": counted - F.col("n_tokens") * float(np.log10(total + ADDED * (distinct + 1))),
-                "score": counted + F.col("__classes"),
+                "score": counted + F.col("__class_score"),
             }
         )
-        .drop("__row", "__known", "__counted", "__classes", "__rare_known", "__rare_counted")
+        .drop("__row", "__known", "__counted", "__class_score", "__rare_known", "__rare_counted")
     )

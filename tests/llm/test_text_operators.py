@@ -95,6 +95,33 @@ def test_class_model_base_score_and_gain(odd):
     assert class_model.scored_texts(rows.where("false"), "text", "training").count() == 0
 
 
+def test_every_training_word_has_its_own_class(spark):
+    # Made-up texts of two kinds of words with one ending, rarer than 500 others; one kind is used like alpha, the other like beta.
+    common = " ".join(f"common{i}" for i in range(500))
+    texts = [(" ".join(f"the a{(i + 7 * j) % 300}xx of b{(i + 11 * j) % 300}xx" for j in range(20)), True) for i in range(200)]
+    texts += [(" ".join(f"the alpha{j} of beta{j}" for j in range(5)), True)] * 100
+    rows = spark.createDataFrame([*texts, *[(common, True)] * 60], "text string, training boolean").checkpoint()
+    counts = class_model.token_counts(rows).checkpoint()
+    held, _ = class_model.held_counts(counts)
+    classes, _ = class_model.fit_classes(rows, counts, held)
+    of = {r["word"]: r["class"] for r in classes.collect()}
+    assert len(of) == counts.count()
+    kinds = []
+    for kind in "ab":
+        words = class_model.read_texts(class_model.pa.array([" ".join(f"{kind}{i}xx" for i in range(300))]))
+        kinds.append({of[x] for x in class_model.tokens(words)[0][:-1].tolist() if x in of})
+    assert not kinds[0] & kinds[1]
+
+
+def test_class_model_is_the_same_however_many_words_tasks_hold(odd):
+    rows = odd.withColumn("training", F.col("doc_id") % 5 != 0)
+    found = [
+        sorted(round(r["score"], 6) for r in class_model.scored_texts(rows, "text", "training", most).collect())
+        for most in (0, 20, 1000)
+    ]
+    assert found[0] == found[1] == found[2]
+
+
 def test_words_held_by_every_task_are_those_seen_most(spark):
     counts = spark.createDataFrame(
         [(int(class_model.END), 9, 8), *((i, 100 - i, 50) for i in range(1, 60))], "word long, seen long, n long"
