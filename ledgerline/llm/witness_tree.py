@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.shuffle_shards import numbered
 from ledgerline.llm.state import stored, widened
+from ledgerline.operators.joins import broadcast_if_small
 
 WITNESS = "array<struct<before string, after string>>"
 
@@ -183,8 +184,10 @@ def witnessed(leaves: DataFrame, digest: str, group: str, order: list[str], shap
         )
     )
     starts = placed.groupBy("__tree").agg(F.min("__row").alias("__start"))
-    nodes = placed.join(starts, "__tree").withColumn("__place", F.col("__row") - F.col("__start"))
-    groups = _levels(nodes.drop("__row", "__start"), shape)
+    nodes = placed.join(broadcast_if_small(starts), "__tree").withColumn("__place", F.col("__row") - F.col("__start"))
+    # Blocks are dealt out one by one, so that a large group isn't one task's work.
+    nodes = nodes.drop("__row", "__start").repartition("__tree", F.floor(F.col("__place") / shape.block()))
+    groups = _levels(stored(nodes), shape)
 
     subroots = groups[-1].select(F.col("__tree").alias("__group"), "__digest")
     whole = _levels(stored(numbered(subroots, ["__group"], "__place").withColumn("__tree", F.lit(""))), shape)
