@@ -6,6 +6,8 @@ Examples::
     python -m ledgerline.cli stage --input s3a://landing/20240101/ --root s3a://loads/ --day 20240101
     python -m ledgerline.cli finalize --root s3a://loads/ --loadid 7
     python -m ledgerline.cli audited-load --input s3a://landing/ --root s3a://loads/ [--day 20240101]
+    python -m ledgerline.cli load-files --input s3a://landed/ --root s3a://loads/ [--day 20240101]
+    python -m ledgerline.cli publish --root s3a://loads/ --table credit.cleansed
     python -m ledgerline.cli roll-back --root s3a://loads/ --loadid 7
 """
 
@@ -16,9 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .operators.cleanse import cleanse_credit
 from .plans import loads
 from .plans.cleanse_jobs import run_cleanse
+from .plans.landed_files import load_files, read_files
+from .sources.catalog import query_table
 from .sources.files import read_records
 
 
@@ -51,6 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--loadid", type=int, default=None, help="load id for records without one; default: the next")
     a.add_argument("--resume", action="store_true", help="skip complete loads, to finish a stopped run")
 
+    d = sub.add_parser("load-files", help="load the days of CSV files that are new or changed")
+    d.add_argument("--input", required=True, help="folder with a folder of CSV files for each day (yyyyMMdd)")
+    d.add_argument("--root", required=True)
+    d.add_argument("--day", default=None, help="load this day only, yyyyMMdd")
+    d.add_argument("--loadid", type=int, default=None, help="load id for a new --day; default: the next")
+
+    t = sub.add_parser("publish", help="publish the complete loads as a table and preview it")
+    t.add_argument("--root", required=True)
+    t.add_argument("--table", required=True, help="database.table")
+
     r = sub.add_parser("roll-back", help="remove one load's rows and reset its ledger entry")
     r.add_argument("--root", required=True)
     r.add_argument("--loadid", type=int, required=True)
@@ -70,7 +83,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "audited-load":
         records = read_records(spark, args.input, args.format)
         records = loads.assign_load(spark, records, args.root, args.day, args.loadid)
-        loads.audited_load(spark, records, args.root, cleanse_credit, resume=args.resume)
+        loads.audited_load(spark, records, args.root, resume=args.resume)
+    elif args.command == "load-files":
+        load_files(spark, read_files(spark, args.input), args.root, args.day, args.loadid).show()
+    elif args.command == "publish":
+        schema = loads.read_stage_schema_from_files(spark, args.root)
+        loads.publish_complete_loads(spark, args.root, *args.table.split("."), schema)
+        query_table(spark, args.table).show()
     elif args.command == "roll-back":
         loads.roll_back_load(spark, args.root, args.loadid, loads.read_stage_schema_from_files(spark, args.root))
     return 0

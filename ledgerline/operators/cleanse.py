@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import decode_columns
 from ..functions.text import MISSING_SENTINEL, is_missing, parse_number
-from ..schema import CODED_COLUMNS, DECODED_COLUMNS, REQUIRED_COLUMNS
+from ..schema import CODED_COLUMNS, REQUIRED_COLUMNS
 
 
 def kept_condition(
@@ -56,22 +56,17 @@ def drop_columns(df: DataFrame, columns: Iterable[str] = CODED_COLUMNS) -> DataF
     return df.drop(*columns)
 
 
-def cleansed_projection(columns: Iterable[str], amount_type: str = "float") -> list[Column]:
-    """The cleansed column list for input ``columns``, as one projection."""
-    out = []
-    for name in columns:
-        if name in CODED_COLUMNS:
-            continue
-        if name == "Credit_amount":
-            out.append(parse_number(name, amount_type).alias(name))
-        else:
-            out.append(F.col(name))
-    decoded = {
-        **decode_columns("Existing_account", "Month", "Days"),
-        **decode_columns("Purpose", "File_month", "Version"),
-    }
-    out += [decoded[n].alias(n) for n in DECODED_COLUMNS]
-    return out
+def decode_credit(df: DataFrame, amount_type: str = "float") -> DataFrame:
+    """Records in the cleansed layout: amount parsed, coded columns decoded and removed.
+
+    Keeps every row. Other columns pass through in their input order.
+    """
+    return (
+        df.transform(cast_columns, {"Credit_amount": amount_type})
+        .transform(decode_account)
+        .transform(decode_purpose)
+        .transform(drop_columns)
+    )
 
 
 def cleanse_credit(df: DataFrame, amount_type: str = "float") -> DataFrame:
@@ -82,7 +77,7 @@ def cleanse_credit(df: DataFrame, amount_type: str = "float") -> DataFrame:
     coded columns into ``Month``/``Days`` and ``File_month``/``Version`` and
     removes them. Unknown columns pass through in their input order.
     """
-    return drop_missing(df).select(*cleansed_projection(df.columns, amount_type))
+    return df.transform(drop_missing).transform(decode_credit, amount_type)
 
 
 def missing_fields(

@@ -49,24 +49,20 @@ def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file: its cleaned header, the number of names, and each record column's position.
+def header_positions(df: DataFrame) -> DataFrame:
+    """Add the number of names in ``_header`` and each record column's position.
 
     Positions are 1-based within the header and 0 when the column is absent.
     """
-    head = lines.where(F.col("Line_no") == 1).select(
-        "File_key", clean_line().alias("_header")
-    )
     names = F.transform(F.split("_header", ","), lambda n: F.lower(n))
-    return head.select(
-        "File_key",
-        "_header",
-        F.size(F.split("_header", ",")).alias("_n_fields"),
-        *[
-            F.array_position(names, c.lower()).cast("int").alias(f"_pos_{c}")
-            for c in RECORD_COLUMNS
-        ],
-    )
+    positions = {f"_pos_{c}": F.array_position(names, c.lower()).cast("int") for c in RECORD_COLUMNS}
+    return df.withColumns({"_n_fields": F.size(F.split("_header", ",")), **positions})
+
+
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file: its cleaned header, the number of names, and each record column's position."""
+    head = lines.where(F.col("Line_no") == 1).select("File_key", clean_line().alias("_header"))
+    return header_positions(head)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -76,10 +72,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     names the first quarantine rule that applies: ``unclosed_quote``,
     ``field_count`` or ``bad_integer``.
     """
-    body = lines.where(F.col("Line_no") > 1).withColumn("_clean", clean_line())
-    joined = body.join(headers(lines), "File_key")
-    fields = split_fields(F.col("_clean"))
-    classified = joined.withColumn("_fields", fields)
+    return classify_body(lines.where(F.col("Line_no") > 1).join(headers(lines), "File_key"))
+
+
+def classify_body(lines: DataFrame) -> DataFrame:
+    """As :func:`classify_lines`, for lines after the header that carry its positions."""
+    classified = lines.withColumn("_clean", clean_line()).withColumn("_fields", split_fields(F.col("_clean")))
 
     def field(c: str) -> Column:
         pos = F.col(f"_pos_{c}")

@@ -8,6 +8,8 @@ a load is complete when ``final_count = stage_count``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +32,19 @@ def next_load_id(ledger: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(raw: DataFrame, stage: DataFrame, final: DataFrame | None = None) -> DataFrame:
-    """One row with the row counts at the raw, stage and final points of a load.
+def stage_counts(
+    raw: DataFrame, stage: DataFrame, final: DataFrame | None = None, by: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
+    """Row counts at the raw, stage and final points of a load: one row, or one for each value of ``by``.
 
-    The three inputs are tagged and unioned, so one global aggregate (partial
-    counts per task, one small merge) gives all counts.
+    The inputs are tagged and unioned, so one aggregate (partial counts per task,
+    one small merge) gives all counts. Without ``final`` its count is 0, as in the
+    entry of an open load.
     """
-    parts = [raw.select(F.lit(0).alias("_p")), stage.select(F.lit(1).alias("_p"))]
-    if final is not None:
-        parts.append(final.select(F.lit(2).alias("_p")))
-    tagged = parts[0]
-    for part in parts[1:]:
-        tagged = tagged.unionByName(part)
-    return tagged.agg(
-        *[F.count_if(F.col("_p") == i).alias(n) for i, n in enumerate(("raw_count", "stage_count", "final_count"))]
-    )
+    parts = [raw, stage] if final is None else [raw, stage, final]
+    tagged = reduce(DataFrame.unionByName, [part.select(*by, F.lit(i).alias("_p")) for i, part in enumerate(parts)])
+    names = ("raw_count", "stage_count", "final_count")
+    return tagged.groupBy(*by).agg(*[F.count_if(F.col("_p") == i).alias(n) for i, n in enumerate(names)])
 
 
 def ledger_entry(

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Partitions changed by one statement.
+PARTITIONS_AT_ONCE = 1000
+
+
+def batched(items: Iterable[str], size: int) -> Iterator[list[str]]:
+    """Lists of up to ``size`` items."""
+    items = iter(items)
+    while batch := list(islice(items, size)):
+        yield batch
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -32,6 +45,20 @@ def register_table(
     Partitions present under ``path`` are made visible; call
     :func:`refresh_partitions` after each later load.
     """
+    create_table(spark, name, path, schema, partition_by, fmt, database_location)
+    refresh_partitions(spark, name, bool(partition_by))
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: T.StructType | None = None,
+    partition_by: tuple[str, ...] | list[str] = (),
+    fmt: str = "parquet",
+    database_location: str | None = None,
+) -> None:
+    """Create the external table of :func:`register_table` if it is missing; its partitions are not visible yet."""
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
     if "." in name:
@@ -46,7 +73,6 @@ def register_table(
         spark.sql(
             f"CREATE TABLE {_quote(name)} ({cols}) USING {fmt}{partitioned} LOCATION '{path}'"
         )
-    refresh_partitions(spark, name, bool(parts))
 
 
 def refresh_partitions(spark: SparkSession, name: str, partitioned: bool = True) -> None:
@@ -56,6 +82,27 @@ def refresh_partitions(spark: SparkSession, name: str, partitioned: bool = True)
     spark.catalog.refreshTable(name)
 
 
+def show_partitions(spark: SparkSession, name: str, path: str, wanted: Iterable[dict[str, str | int]]) -> None:
+    """Make exactly the ``wanted`` partitions of an external table visible.
+
+    Each is given by its partition columns' values and lies in the usual folder below
+    ``path``. Only the catalog changes; no file is read, written or removed.
+    """
+    there = {row[0] for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    wanted = {"/".join(f"{key}={value}" for key, value in part.items()): part for part in wanted}
+
+    def specs(folders: Iterable[str], parts: dict[str, dict]) -> Iterator[str]:
+        for folder in sorted(folders):
+            yield "PARTITION (" + ", ".join(f"`{key}` = '{value}'" for key, value in parts[folder].items()) + ")"
+
+    gone = {folder: dict(item.split("=", 1) for item in folder.split("/")) for folder in there - set(wanted)}
+    for batch in batched(specs(gone, gone), PARTITIONS_AT_ONCE):
+        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {', '.join(batch)}")
+    for batch in batched(specs(set(wanted) - there, wanted), PARTITIONS_AT_ONCE):
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {' '.join(batch)}")
+    spark.catalog.refreshTable(name)
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,

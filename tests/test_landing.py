@@ -110,9 +110,26 @@ def test_read_lines_keeps_carriage_returns(spark, workdir):
     assert [r["Line_no"] for r in recs.collect()] == [2]
 
 
+def _fields(text):
+    """Fields of a line, read character by character; quotes may enclose any part of a field."""
+    fields, quoted, skip = [""], False, False
+    for char, after in zip(text, text[1:] + " "):
+        if skip:
+            skip = False
+        elif char == '"' and quoted and after == '"':
+            fields[-1] += char
+            skip = True
+        elif char == '"':
+            quoted = not quoted
+        elif char == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += char
+    return fields
+
+
 def _brute_force(rows):
-    """Read lines one by one with Python's csv module: records and quarantine reasons."""
-    import csv
+    """Read lines one by one: records and quarantine reasons."""
     import re
 
     from ledgerline.schema import INTEGER_RECORD_COLUMNS
@@ -136,7 +153,7 @@ def _brute_force(rows):
             if text.count('"') % 2 == 1:
                 bad[(key, no)] = "unclosed_quote"
                 continue
-            fields = next(csv.reader([text]))
+            fields = _fields(text)
             if len(fields) != len(names):
                 bad[(key, no)] = "field_count"
                 continue
@@ -156,7 +173,7 @@ def _brute_force(rows):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_parser_matches_python_csv(spark, data_dir, scale):
+def test_parser_matches_reading_by_character(spark, data_dir, scale):
     lines = spark.read.parquet(f"{data_dir}/{scale}/landing_lines.parquet").dropDuplicates(["File_key", "Line_no"])
     rows = [tuple(r) for r in lines.select("File_key", "Line_no", "Line").collect()]
     records, bad = _brute_force(rows)
