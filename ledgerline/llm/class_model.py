@@ -5,9 +5,9 @@ as possible about the next word's class. A text's probability is the product of
 class transitions and of each word's share of its class.
 
 Every training word has a class of its own. The most frequent words and the
-endings of all others are clustered first, one move at a time. From there all
-words move at once, each to the class that fits its neighbours best, for some
-rounds. Words never seen in training have the class of their ending.
+endings of all others are clustered first, one move at a time. From there half of
+all words move at once, each to the class that fits its neighbours best, and then
+the other half. Words never seen in training have the class of their ending.
 """
 
 from __future__ import annotations
@@ -29,11 +29,15 @@ ADDED = 0.1
 FREQUENT = 500
 ENDINGS = 128
 CLASSES = 48
-# Words whose counts every task holds; counts of rarer ones are looked up by a join.
-HELD_WORDS = 200_000
+# Words whose classes and numbers every task holds; those of rarer ones are looked up by a join.
+HELD_WORDS = 1_000_000
+# Words whose neighbours every task counts in a table; those of others are shuffled one by one.
+COUNTED_WORDS = 200_000
+# Words whose neighbours one task gathers.
+WORDS_TOGETHER = 50_000
 TRANSITION_SMOOTHING = 20.0
-# Times that all words may move.
-ROUNDS = 3
+# Times that half of the words may move.
+ROUNDS = 2
 # What is counted of a word: classes before it, classes after it, itself after itself, and its class.
 AFTER, OWN, CLASS, CELLS = CLASSES, 2 * CLASSES, 2 * CLASSES + 1, 2 * CLASSES + 2
 END = np.int64(-ENDINGS)
@@ -248,16 +252,22 @@ def neighbours(batch: pa.RecordBatch, held: np.ndarray) -> Iterator[tuple[np.nda
         yield np.append(end, at[:-1]), np.append(END, word[:-1]), at, word
 
 
-def neighbour_counts(runs: DataFrame, held: np.ndarray, classes: DataFrame, parts: int) -> DataFrame:
+def neighbour_counts(
+    runs: DataFrame, held: np.ndarray, counted: np.ndarray, classes: DataFrame, parts: int
+) -> DataFrame:
     """What is counted of every training word, a part of the vocabulary in a row, and ``between``, its share of the
     counts of neighbouring classes.
 
     Tasks hold the classes of the ``held`` words; those of rarer neighbours are joined.
+    ``counted`` holds the places in ``held`` of words with a table of counts in every task.
     """
     of = held_classes(classes, held)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(held) * CELLS, np.int32)
+        counts = np.zeros(len(counted) * CELLS, np.int32)
+        # The last item stands for words that aren't held.
+        table = np.full(len(held) + 1, -1)
+        table[counted] = np.arange(len(counted))
         rare: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for a, word_a, b, word_b in neighbours(batch, held):
@@ -265,8 +275,8 @@ def neighbour_counts(runs: DataFrame, held: np.ndarray, classes: DataFrame, part
                 for at, word, other, first in ((b, word_b, a, 0), (a, word_a, b, AFTER)):
                     use = (other >= 0) & ~same
                     cell = first + of[other[use]]
-                    at, word = at[use], word[use]
-                    np.add.at(counts, at[at >= 0].astype(np.int64) * CELLS + cell[at >= 0], 1)
+                    at, word = table[at[use].clip(min=-1)], word[use]
+                    np.add.at(counts, at[at >= 0] * CELLS + cell[at >= 0], 1)
                     rare.append((word[at < 0], cell[at < 0]))
                 rare.append((word_b[same], np.full(same.sum(), OWN)))
             if sum(len(x) for x, _ in rare) > 2_000_000:
@@ -274,7 +284,7 @@ def neighbour_counts(runs: DataFrame, held: np.ndarray, classes: DataFrame, part
                 yield dealt(word, cell, np.ones(len(word)), parts)
                 rare.clear()
         at = np.flatnonzero(counts)
-        word, cell = (np.concatenate(x) for x in zip((held[at // CELLS], at % CELLS), *rare, strict=True))
+        word, cell = (np.concatenate(x) for x in zip((held[counted[at // CELLS]], at % CELLS), *rare, strict=True))
         yield dealt(word, cell, np.append(counts[at], np.ones(len(word) - len(at))), parts)
 
     def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,8 +331,11 @@ def neighbour_counts(runs: DataFrame, held: np.ndarray, classes: DataFrame, part
     )
 
 
-def moved(counts: DataFrame, between: np.ndarray) -> DataFrame:
-    """``word`` and its new ``class`` for all words of ``neighbour_counts``."""
+def moved(counts: DataFrame, between: np.ndarray, half: int) -> DataFrame:
+    """``word`` and its new ``class`` for all words of ``neighbour_counts``; only one half of them (0 or 1) moves.
+
+    Neighbours that move at once can miss each other, which costs information.
+    """
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,7 +346,10 @@ def moved(counts: DataFrame, between: np.ndarray) -> DataFrame:
                     low, high = np.searchsorted(cell, [start * CELLS, (start + len(some)) * CELLS])
                     cells = np.zeros(len(some) * CELLS)
                     cells[cell[low:high] - start * CELLS] = n[low:high]
-                    new = best_classes(cells.reshape(-1, CELLS), between)
+                    cells = cells.reshape(-1, CELLS)
+                    new = cells[:, CLASS].astype(int)
+                    free = mix(some) % np.uint64(2) == half
+                    new[free] = best_classes(cells[free], between)
                     yield pa.record_batch([pa.array(some), pa.array(new.astype(np.int32))], names=["word", "class"])
 
     return stored(counts.select("word", "cell", "n").mapInArrow(move, "word long, class int"))
@@ -384,10 +400,11 @@ def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tup
     """
     classes, endings = first_classes(training, counts)
     runs = word_runs(training, held)
-    parts = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = np.flatnonzero(np.isin(held, held_counts(counts, COUNTED_WORDS)[0]))
+    parts = counts.where("n > 0").count() // WORDS_TOGETHER + 1
     best, between, kept = -np.inf, np.zeros((CLASSES, CLASSES)), classes
     for left in range(ROUNDS, -1, -1):
-        found = neighbour_counts(runs, held, classes, parts)
+        found = neighbour_counts(runs, held, counted, classes, parts)
         sums = found.select(F.posexplode("between")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
         now = np.zeros(CLASSES * CLASSES)
         now[sums["pos"]] = sums["n"]
@@ -397,7 +414,7 @@ def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tup
             break
         best, between, kept = information, now, classes
         if left:
-            classes = moved(found, between)
+            classes = moved(found, between, left % 2)
     size = between.sum(axis=0)
     share = (size + 1) / (size + 1).sum()
     transition = (between + TRANSITION_SMOOTHING * share) / (between.sum(axis=1) + TRANSITION_SMOOTHING)[:, None]
