@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ FREQUENT = 500
 ENDINGS = 128
 CLASSES = 48
 # Words whose classes and numbers every task holds; those of rarer ones are looked up by a join.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 500_000
 # Words whose neighbours every task counts in a table; those of others are shuffled one by one.
 COUNTED_WORDS = 200_000
 # Words whose neighbours one task gathers.
@@ -225,10 +226,11 @@ def dealt(word: np.ndarray, cell: np.ndarray, n: np.ndarray, parts: int) -> pa.R
 DEALT = "part int, word array<long>, cell array<int>, n array<long>"
 
 
-def word_runs(training: DataFrame, held: np.ndarray) -> DataFrame:
-    """The tokens of the training texts in order: places in ``held``, or -1 and less for places in ``rare``."""
+def word_runs(training: DataFrame, sent: Broadcast) -> DataFrame:
+    """The tokens of the training texts in order: places in the words ``sent``, or -1 and less for places in ``rare``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sent.value
         for batch in batches:
             for part in chunks(batch, "text"):
                 code, _ = tokens(read_texts(part.column("text"), lower=True))
@@ -253,17 +255,18 @@ def neighbours(batch: pa.RecordBatch, held: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def neighbour_counts(
-    runs: DataFrame, held: np.ndarray, counted: np.ndarray, classes: DataFrame, parts: int
+    runs: DataFrame, sent: Broadcast, counted: np.ndarray, classes: DataFrame, parts: int
 ) -> DataFrame:
     """What is counted of every training word, a part of the vocabulary in a row, and ``between``, its share of the
     counts of neighbouring classes.
 
-    Tasks hold the classes of the ``held`` words; those of rarer neighbours are joined.
-    ``counted`` holds the places in ``held`` of words with a table of counts in every task.
+    Tasks hold the classes of the words ``sent``; those of rarer neighbours are joined.
+    ``counted`` holds the places there of words with a table of counts in every task.
     """
-    of = held_classes(classes, held)
+    of = held_classes(classes, sent)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sent.value
         counts = np.zeros(len(counted) * CELLS, np.int32)
         # The last item stands for words that aren't held.
         table = np.full(len(held) + 1, -1)
@@ -274,7 +277,7 @@ def neighbour_counts(
                 same = word_a == word_b
                 for at, word, other, first in ((b, word_b, a, 0), (a, word_a, b, AFTER)):
                     use = (other >= 0) & ~same
-                    cell = first + of[other[use]]
+                    cell = first + of[other[use]].astype(int)
                     at, word = table[at[use].clip(min=-1)], word[use]
                     np.add.at(counts, at[at >= 0] * CELLS + cell[at >= 0], 1)
                     rare.append((word[at < 0], cell[at < 0]))
@@ -289,7 +292,7 @@ def neighbour_counts(
 
     def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, word_a, b, word_b in neighbours(batch, held):
+            for a, word_a, b, word_b in neighbours(batch, sent.value):
                 apart = word_a != word_b
                 for at, word, other, first in ((a, word_a, word_b, 0), (b, word_b, word_a, AFTER)):
                     use = (at < 0) & apart
@@ -355,12 +358,21 @@ def moved(counts: DataFrame, between: np.ndarray, half: int) -> DataFrame:
     return stored(counts.select("word", "cell", "n").mapInArrow(move, "word long, class int"))
 
 
-def held_classes(classes: DataFrame, held: np.ndarray) -> np.ndarray:
-    """The classes of the ``held`` words; -1 for those without one."""
-    wanted = classes.sparkSession.createDataFrame(pa.table({"word": held}))
-    found = classes.join(F.broadcast(wanted), "word").toPandas()
-    of = np.full(len(held), -1)
-    of[np.searchsorted(held, found["word"])] = found["class"]
+def held_classes(classes: DataFrame, sent: Broadcast) -> np.ndarray:
+    """The classes of the words ``sent``; -1 for those without one."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sent.value
+        for batch in batches:
+            word = batch.column("word").to_numpy()
+            at = np.searchsorted(held, word).clip(max=len(held) - 1)
+            found = held[at] == word
+            columns = [pa.array(at[found].astype(np.int32)), pa.array(batch.column("class").to_numpy()[found].astype(np.int8))]
+            yield pa.record_batch(columns, names=["at", "class"])
+
+    found = classes.mapInArrow(find, "at int, class tinyint").toArrow()
+    of = np.full(len(sent.value), -1, np.int8)
+    of[found["at"].to_numpy()] = found["class"].to_numpy()
     return of
 
 
@@ -399,12 +411,13 @@ def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tup
     Moves of many words at once can lose information; the last classes before a loss are kept.
     """
     classes, endings = first_classes(training, counts)
-    runs = word_runs(training, held)
+    sent = training.sparkSession.sparkContext.broadcast(held)
+    runs = word_runs(training, sent)
     counted = np.flatnonzero(np.isin(held, held_counts(counts, COUNTED_WORDS)[0]))
     parts = counts.where("n > 0").count() // WORDS_TOGETHER + 1
     best, between, kept = -np.inf, np.zeros((CLASSES, CLASSES)), classes
     for left in range(ROUNDS, -1, -1):
-        found = neighbour_counts(runs, held, counted, classes, parts)
+        found = neighbour_counts(runs, sent, counted, classes, parts)
         sums = found.select(F.posexplode("between")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
         now = np.zeros(CLASSES * CLASSES)
         now[sums["pos"]] = sums["n"]
@@ -446,8 +459,8 @@ def scored_texts(docs: DataFrame, text: str, training: str, held_words: int = HE
     if not len(held):
         held, held_n = np.array([END]), np.zeros(1)
     classes, model = fit_classes(read.where("training"), counts, held)
-    held_of = held_classes(classes, held)
-    held_of = np.where(held_of < 0, model.endings[held & (ENDINGS - 1)], held_of)
+    held_of = held_classes(classes, docs.sparkSession.sparkContext.broadcast(held))
+    held_of = np.where(held_of < 0, model.endings[held & (ENDINGS - 1)], held_of).astype(np.int8)
     held_of[held == END] = CLASSES - 1
 
     added = {
