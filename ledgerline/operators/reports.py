@@ -237,14 +237,15 @@ def distinct_customers_per_day(
 
 
 def sample_by_month(
-    cleansed: DataFrame, fraction: float | Mapping[str, float] = 0.01, seed: int = 42
+    cleansed: DataFrame, fraction: float | Mapping[str, float] = 0.01, seed: int = 42, place: str | None = None
 ) -> DataFrame:
     """Keep each row independently with its month's probability.
 
     ``fraction`` is one probability for every month or a map from month to
     probability (months not in the map are not sampled). A row's values and the
-    seed alone decide, so the same seed returns the same rows however the input
-    is stored; rows equal in every column are kept or left out together.
+    seed alone decide, so the same seed returns the same rows however tasks read the
+    input. Rows equal in every column are kept or left out together, unless the
+    column ``place`` tells them apart (see ``sources.tables.read_placed``); it isn't returned.
     """
     if isinstance(fraction, Mapping):
         p = None
@@ -255,7 +256,8 @@ def sample_by_month(
     else:
         p = F.lit(float(fraction))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in cleansed.columns)), 11)
-    return cleansed.where(drawn / float(1 << 53) < p)
+    sample = cleansed.where(drawn / float(1 << 53) < p)
+    return sample.drop(place) if place else sample
 
 
 def decode_with_code_labels(

@@ -16,7 +16,7 @@ from ..operators import records as R
 from ..operators import reports as Q
 from ..operators.cleanse import cleanse_credit as cleanse_rows
 from ..operators.cleanse import quarantine_dropped
-from ..sources.tables import read_table, scratch_dir
+from ..sources.tables import read_placed, read_table, scratch_dir, table_path
 
 
 def applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,8 @@ def distinct_customers_per_day_approx(spark: SparkSession, tables_dir: str) -> D
 
 
 def sample_by_month(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    return Q.sample_by_month(cleansed(spark, tables_dir), 0.01, seed)
+    records = read_placed(spark, table_path(tables_dir, "applications"), "__place")
+    return Q.sample_by_month(cleanse_rows(records), 0.01, seed, "__place")
 
 
 def load_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,6 +19,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_placed(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Rows of Parquet files with their file's name and their place in it as ``column``.
+
+    It tells equal rows apart and doesn't depend on how the files are split among tasks.
+    """
+    place = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return spark.read.parquet(path).select("*", place.alias(column))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: ``spark.checkpoint.dir``.
 

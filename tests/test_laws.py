@@ -12,6 +12,7 @@ from ledgerline.operators import reports as Q
 from ledgerline.operators.cleanse import cleanse_credit
 from ledgerline.operators.records import dedupe_records
 from ledgerline.plans import reports
+from ledgerline.sources.tables import read_placed
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,21 @@ def test_sample_does_not_depend_on_file_splits(spark, data_dir):
     assert drawn[0] == drawn[1] and drawn[0]
 
 
+def test_equal_rows_are_sampled_one_by_one(spark, workdir):
+    n = 200_000
+    spark.range(n).selectExpr("'May' AS Month", "id % 20 AS x").write.parquet(f"{workdir}/rows")
+    drawn = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("4k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        sample = Q.sample_by_month(read_placed(spark, f"{workdir}/rows", "place"), 0.01, place="place")
+        assert sample.columns == ["Month", "x"]
+        drawn.append({r["x"]: r["count"] for r in sample.groupBy("x").count().collect()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 20
+    assert abs(sum(drawn[0].values()) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
 def test_top_customers_match_brute_force(spark, apps):
     exposure = Q.customer_exposure(cleanse_credit(dedupe_records(apps)))
     rows = [r for r in exposure.collect() if r["Customer_id"] is not None]
