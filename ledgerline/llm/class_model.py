@@ -334,6 +334,48 @@ def neighbour_counts(
     )
 
 
+def class_pairs(runs: DataFrame, sent: Broadcast, classes: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in the training texts.
+
+    Tasks count the pairs whose classes they hold. Of the others, one word's class is
+    joined, and then the second one's where neither is held.
+    """
+    of = held_classes(classes, sent)
+    pairs = CLASSES * CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(pairs, np.int64)
+        for batch in batches:
+            for a, word_a, b, word_b in neighbours(batch, sent.value):
+                of_a, of_b = (np.where(at >= 0, of[at.clip(min=0)], -1).astype(int) for at in (a, b))
+                both = (of_a >= 0) & (of_b >= 0)
+                known += np.bincount(of_a[both] * CLASSES + of_b[both], minlength=pairs)
+                for use, word, cell in (
+                    ((of_a < 0) & (of_b >= 0), word_a, AFTER + of_b),
+                    ((of_a >= 0) & (of_b < 0), word_b, of_a),
+                    ((of_a < 0) & (of_b < 0), word_a, np.full(len(a), OWN)),
+                ):
+                    other = pa.array(word_b[use], mask=cell[use] != OWN)
+                    columns = [pa.array(word[use]), pa.array(cell[use]), other, pa.array(np.ones(use.sum(), np.int64))]
+                    yield pa.record_batch(columns, names=["word", "cell", "other", "n"])
+        # The end of a text always has a class, so these counts pass the join.
+        columns = [pa.array(np.full(pairs, END)), pa.array(CELLS + np.arange(pairs)), pa.nulls(pairs, pa.int64()), pa.array(known)]
+        yield pa.record_batch(columns, names=["word", "cell", "other", "n"])
+
+    found = runs.mapInArrow(count, "word long, cell long, other long, n long").join(classes, "word")
+    found = stored(found.groupBy("class", "cell", "other").agg(F.sum("n").alias("n")))
+    between = np.zeros((CLASSES, CLASSES))
+    for cls, cell, n in found.where("other IS NULL").select("class", "cell", "n").collect():
+        if cell >= CELLS:
+            between[divmod(cell - CELLS, CLASSES)] += n
+        else:
+            between[(cls, cell - AFTER) if cell >= AFTER else (cell, cls)] += n
+    second = classes.select(F.col("word").alias("other"), F.col("class").alias("next"))
+    for cls, after, n in found.join(second, "other").groupBy("class", "next").agg(F.sum("n")).collect():
+        between[cls, after] += n
+    return between
+
+
 def moved(counts: DataFrame, between: np.ndarray, half: int) -> DataFrame:
     """``word`` and its new ``class`` for all words of ``neighbour_counts``; only one half of them (0 or 1) moves.
 
@@ -405,6 +447,14 @@ def first_classes(training: DataFrame, counts: DataFrame) -> tuple[DataFrame, np
     return stored(words), of[FREQUENT : FREQUENT + ENDINGS]
 
 
+def between_counts(counts: DataFrame) -> np.ndarray:
+    """The counts of neighbouring classes that ``neighbour_counts`` holds."""
+    sums = counts.select(F.posexplode("between")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
+    between = np.zeros(CLASSES * CLASSES)
+    between[sums["pos"]] = sums["n"]
+    return between.reshape(CLASSES, CLASSES)
+
+
 def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tuple[DataFrame, ClassModel]:
     """The classes of all words of the training texts, and the model estimated from them.
 
@@ -417,11 +467,11 @@ def fit_classes(training: DataFrame, counts: DataFrame, held: np.ndarray) -> tup
     parts = counts.where("n > 0").count() // WORDS_TOGETHER + 1
     best, between, kept = -np.inf, np.zeros((CLASSES, CLASSES)), classes
     for left in range(ROUNDS, -1, -1):
-        found = neighbour_counts(runs, sent, counted, classes, parts)
-        sums = found.select(F.posexplode("between")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
-        now = np.zeros(CLASSES * CLASSES)
-        now[sums["pos"]] = sums["n"]
-        now = now.reshape(CLASSES, CLASSES)
+        if left:
+            found = neighbour_counts(runs, sent, counted, classes, parts)
+            now = between_counts(found)
+        else:
+            now = class_pairs(runs, sent, classes)
         information = weight(now).sum() - weight(now.sum(axis=0)).sum() - weight(now.sum(axis=1)).sum()
         if information <= best:
             break

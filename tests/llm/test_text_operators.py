@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,19 @@ def test_class_model_is_the_same_however_many_words_tasks_hold(odd):
     assert found[0] == found[1] == found[2]
 
 
+@pytest.mark.parametrize("most", [0, 20, 1000])
+def test_pairs_of_classes_are_counted_alike_in_both_ways(odd, spark, most):
+    counts = class_model.token_counts(odd.withColumn("training", F.lit(True))).checkpoint()
+    held, _ = class_model.held_counts(counts, most)
+    sent = spark.sparkContext.broadcast(held)
+    classes = counts.select("word", F.when(F.col("word") == int(class_model.END), 47).otherwise(F.pmod("word", F.lit(40))).cast("int").alias("class"))
+    runs = class_model.word_runs(odd, sent)
+    found = class_model.neighbour_counts(runs, sent, np.arange(len(held) // 2), classes, 3)
+    between = class_model.class_pairs(runs, sent, classes)
+    assert between.sum() == counts.agg(F.sum("n")).first()[0]
+    assert (class_model.between_counts(found) == between).all()
+
+
 def test_words_held_by_every_task_are_those_seen_most(spark):
     counts = spark.createDataFrame(
         [(int(class_model.END), 9, 8), *((i, 100 - i, 50) for i in range(1, 60))], "word long, seen long, n long"
