@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.cleanse import cleanse_credit
 from ledgerline.plans.landed_files import load_files, read_files, read_malformed
