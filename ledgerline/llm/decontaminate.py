@@ -17,15 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerline.llm.state import widened
+from ledgerline.llm.state import numbered, stored, widened
 from ledgerline.llm.words import BASE, LOWER, SPACE, Texts, chunks, mix, powers, read_texts
 
 Q = 12
 # A passage found in a document may differ in this share of its length.
 EDITS = 0.05
-# Shorter passages say too little to prove a copy.
-LEAST_BYTES = 40
+# Copies of shorter passages count only if they are exact and made of whole words.
+EXACT_BYTES = 40
 # Passages searched for in one pass over the documents, and cells of the first sieve.
 BLOCK_BYTES = 4 << 20
 SIEVE = 1 << 22
@@ -52,6 +53,16 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix(eight[:-4] + four[8:] * step[8])
 
 
+def whole_words(data: np.ndarray, start: int, end: int) -> bool:
+    """Whether no word of ``data`` goes on beyond the ends of a stretch."""
+
+    def inside(at: int) -> bool:
+        """Whether a word runs from the byte before ``at`` into the one there."""
+        return 0 < at < len(data) and all(byte >= 128 or chr(byte).isalnum() for byte in data[at - 1 : at + 1].tolist())
+
+    return not inside(start) and not inside(end)
+
+
 class Passages:
     """An index of passages by their q-grams."""
 
@@ -61,6 +72,7 @@ class Passages:
         self.texts = [texts.data[a:b] for a, b in zip(texts.bounds, texts.bounds[1:], strict=False)]
         length = np.array([len(x) for x in self.texts])
         self.budget = np.minimum((length * EDITS).astype(int), np.maximum(length - Q, 0) // Q)
+        self.budget[length < EXACT_BYTES] = 0
         self.least = np.maximum(length + 1 - Q - self.budget * Q, 1)
         found = [grams(x.astype(np.uint64)) for x in self.texts]
         code = np.concatenate([np.zeros(0, np.uint64), *found])
@@ -107,8 +119,14 @@ class Passages:
         text, budget = self.texts[passage], int(self.budget[passage])
         low, high = first - budget, first + 3 * budget + 3
         region = data[max(low, 0) : max(high + len(text), 0)]
-        if (exact := region.tobytes().find(text.tobytes())) >= 0:
-            return max(low, 0) + exact, max(low, 0) + exact + len(text), 0
+        exact = region.tobytes().find(text.tobytes())
+        while exact >= 0:
+            a = max(low, 0) + exact
+            if len(text) >= EXACT_BYTES or whole_words(data, a, a + len(text)):
+                return a, a + len(text), 0
+            exact = region.tobytes().find(text.tobytes(), exact + 1)
+        if not budget:
+            return None
         # Cell d of row i: edits between the passage's first i bytes and a stretch ending on diagonal d.
         padded = np.full(high - low + len(text), 0, np.uint8)
         padded[max(-low, 0) : max(-low, 0) + len(region)] = region[: len(padded) - max(-low, 0)]
@@ -130,13 +148,13 @@ class Passages:
         return (a, b, int(cost[end])) if a < b else None
 
 
-def blocks(items: Iterable[tuple[object, str]]) -> Iterator[list[tuple[object, str]]]:
-    """``items`` in lists of bounded size."""
+def blocks(items: Iterable[tuple[object, str]], least_bytes: int) -> Iterator[list[tuple[object, str]]]:
+    """``items`` of ``least_bytes`` or more in lists of bounded size."""
     held: list[tuple[object, str]] = []
     size = 0
     for item, text in items:
         n = len((text or "").strip().encode())
-        if n >= LEAST_BYTES:
+        if n >= least_bytes:
             if size + n > BLOCK_BYTES and held:
                 yield held
                 held, size = [], 0
@@ -146,21 +164,25 @@ def blocks(items: Iterable[tuple[object, str]]) -> Iterator[list[tuple[object, s
         yield held
 
 
-def copied_passages(docs: DataFrame, text: str, passages: DataFrame, item: str, passage: str) -> DataFrame:
+def copied_passages(
+    docs: DataFrame, text: str, passages: DataFrame, item: str, passage: str, least_bytes: int = Q
+) -> DataFrame:
     """One row for each copy of a passage in a text: ``docs`` without the text, and the copy.
 
     Adds ``item`` (the passage's id), ``start`` and ``end`` (bytes of the text)
     and ``edits``. A copy differs from the passage in at most ``EDITS`` of its
-    length. Texts without copies, null and empty ones give no rows; repeated rows
-    give theirs each. Passages under ``LEAST_BYTES`` are left out; repeated ones
-    are found each. Passages are searched for in blocks, each in one pass over
-    the documents, so there may be any number.
+    length; passages under ``EXACT_BYTES`` must be copied exactly, as whole words.
+    Texts without copies, null and empty ones give no rows; repeated rows give
+    theirs each. Passages under ``least_bytes``, ``Q`` or more, can't be told from
+    chance and are left out; repeated ones are found each. Passages are searched
+    for in blocks, each in one pass over the documents, so there may be any
+    number. The copies of each block are stored before the next one is indexed.
     """
     kept = [name for name in docs.columns if name not in (text, item, "start", "end", "edits")]
     source = docs.select(*kept, text)
     kind = dict(passages.dtypes)[item]
     schema = widened(docs.select(*kept).schema, {item: kind, "start": "long", "end": "long", "edits": "long"})
-    type_of_item = pa.int64() if kind == "bigint" else None
+    type_of_item = to_arrow_type(passages.schema[item].dataType)
 
     def searched(index: Passages) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +201,15 @@ def copied_passages(docs: DataFrame, text: str, passages: DataFrame, item: str,
 
     rows = ((row[0], row[1]) for row in passages.select(item, F.col(passage)).toLocalIterator())
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in blocks(rows):
-        found = found.union(searched(Passages(block)))
+    for block in blocks(rows, max(least_bytes, Q)):
+        found = found.union(stored(searched(Passages(block))))
     return found
+
+
+def without_passages(docs: DataFrame, text: str, passages: DataFrame, passage: str) -> DataFrame:
+    """``docs`` but for rows with a copy of a passage. See ``copied_passages``."""
+    rows = numbered(docs)
+    items = passages.select(F.lit(0).alias("item"), F.col(passage).alias("passage"))
+    judged = rows.select("__row", F.col(text).alias("text"))
+    copies = copied_passages(judged, "text", items, "item", "passage").select("__row").distinct()
+    return rows.join(copies, "__row", "left_anti").drop("__row")

@@ -2,7 +2,8 @@
 
 Clean prose of a language uses characters and common words at steady rates.
 The rates of every language are counted over the whole corpus; a document far
-from all of them, by the Jensen-Shannon distance, is rejected.
+from all of them, by the Jensen-Shannon distance, is rejected. A language needs
+enough texts to be a reference, so that no text is compared with itself.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.state import widened
+from ledgerline.llm.state import stored, widened
 from ledgerline.llm.words import SPACE, Texts, Words, chunks, mix, read_texts, sums_between
 
 # Character classes: a-z, A-Z, digit, white space, sentence mark, other ASCII,
@@ -27,6 +28,8 @@ SYMBOLS = b"#*$%&|<>"
 # Words are counted by hash in so many slots; a frequent word fills its slot.
 SLOTS = 2048
 COMMON_WORDS = 100
+# Each task hands on the counts of so many languages at once.
+HELD_LANGUAGES = 500
 
 
 def _class_table() -> np.ndarray:
@@ -45,8 +48,9 @@ IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 @dataclass
 class References:
-    """Of each language: character-class rates and, by word slot, common-word rates."""
+    """Of each language: its name, character-class rates and, by word slot, common-word rates."""
 
+    names: list[str]
     characters: np.ndarray
     words: np.ndarray
 
@@ -63,49 +67,74 @@ def slots(words: Words) -> np.ndarray:
     return (words.hash % np.uint64(SLOTS)).astype(np.int64)
 
 
-def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> References:
+def language_references(
+    docs: DataFrame,
+    text: str = "text",
+    language: str = "lang",
+    least_texts: int = 20,
+    least_words: int = 1000,
+    most: int = 250,
+) -> References:
     """Count every text of ``docs`` into its language's histograms.
 
-    Rows without a language count for none. What reaches the driver is one
-    histogram of fixed length per language.
+    Rows without a language count for none. A language is a reference if it has
+    ``least_texts`` texts with words and ``least_words`` words; of more than
+    ``most`` such languages, those with the most words are. What reaches the
+    driver is one histogram of fixed length for each of them.
     """
     schema = "language string, slot int, n long"
+    size = SLOTS + CLASSES + 1  # the last one counts texts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(SLOTS + CLASSES, np.int64))
+        held: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for name, counts in held.items():
+                at = np.flatnonzero(counts)
+                yield pa.record_batch(
+                    [pa.array([name] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(counts[at])],
+                    names=["language", "slot", "n"],
+                )
+            held.clear()
+
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = read_texts(part.column("text"), lower=True).words()
-                texts = read_texts(part.column("text"))
-                kinds = class_counts(texts)
+                kinds = class_counts(read_texts(part.column("text")))
                 names = part.column("language").to_pylist()
                 for name in set(names) - {None}:
                     own = np.array([x == name for x in names])
                     held[name][:SLOTS] += np.bincount(slots(words)[own[words.text]], minlength=SLOTS)
-                    held[name][SLOTS:] += kinds[own].sum(axis=0)
-        for name, counts in held.items():
-            at = np.flatnonzero(counts)
-            yield pa.record_batch(
-                [pa.array([name] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(counts[at])],
-                names=["language", "slot", "n"],
-            )
-
-    found = (
+                    held[name][SLOTS:-1] += kinds[own].sum(axis=0)
+                    held[name][-1] += (words.counts()[own] > 0).sum()
+                if len(held) > HELD_LANGUAGES:
+                    yield from counted()
+        yield from counted()
+
+    counts = stored(
         docs.select(F.col(text).alias("text"), F.col(language).alias("language"))
         .mapInArrow(count, schema)
         .groupBy("language", "slot")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
     )
-    table = np.zeros((found["language"].nunique(), SLOTS + CLASSES))
-    codes, _ = found["language"].factorize(sort=True)
+    words = F.sum(F.when(F.col("slot") < SLOTS, F.col("n")))
+    texts = F.sum(F.when(F.col("slot") == size - 1, F.col("n")))
+    known = (
+        counts.groupBy("language")
+        .agg(words.alias("words"), texts.alias("texts"))
+        .where((F.col("words") >= least_words) & (F.col("texts") >= least_texts))
+        .orderBy(F.desc("words"), "language")
+        .limit(most)
+    )
+    found = counts.join(F.broadcast(known.select("language")), "language").toPandas()
+    codes, names = found["language"].factorize(sort=True)
+    table = np.zeros((len(names), size))
     table[codes, found["slot"]] = found["n"]
-    table = table[table[:, :SLOTS].sum(axis=1) > 0]
-    words = table[:, :SLOTS] / table[:, :SLOTS].sum(axis=1, keepdims=True)
-    for row in words:  # all but the common words together make up the rest
+    rates = table[:, :SLOTS] / table[:, :SLOTS].sum(axis=1, keepdims=True)
+    for row in rates:  # all but the common words together make up the rest
         row[np.argsort(-row, kind="stable")[COMMON_WORDS:]] = 0
-    characters = table[:, SLOTS:] / table[:, SLOTS:].sum(axis=1, keepdims=True)
-    return References(characters, words)
+    characters = table[:, SLOTS:-1] / table[:, SLOTS:-1].sum(axis=1, keepdims=True)
+    return References(list(names), characters, rates)
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -171,6 +200,7 @@ def divergence_verdicts(
     docs: DataFrame,
     references: References,
     text: str = "text",
+    language: str | None = None,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_character_distance: float = 0.21,
@@ -184,7 +214,9 @@ def divergence_verdicts(
     say too little for the distances, which then don't decide. A text of n words
     strays from its language's word rates by chance too, so it may be
     ``word_noise`` / sqrt(n) further from them. Without any
-    reference the distances are 1 and no text is judged by them. A null text is
+    reference the distances are 1 and no text is judged by them. Where the column
+    ``language`` names a language that has no reference, the words of others say
+    nothing, and only the characters decide. A null text is
     an empty one. Rows, repeated ones too, and their other columns stay as they
     are; columns of the added names are replaced.
     """
@@ -204,7 +236,11 @@ def divergence_verdicts(
                 near = distances(texts, lowered, references)
                 found["character_distance"], found["word_distance"] = near
                 allowed = max_word_distance + word_noise / np.sqrt(np.maximum(n, 1))
-                far = (near[0] > max_character_distance) | (near[1] > allowed)
+                strange = near[1] > allowed
+                if language:
+                    names = part.column(language).to_pylist()
+                    strange &= np.array([name is None or name in references.names for name in names])
+                far = (near[0] > max_character_distance) | strange
                 found["kept"] = ~found["base_failed"] & ~(far & bool(len(references.words)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *(pa.array(found[name]) for name in added)], names=[*part.schema.names, *added]

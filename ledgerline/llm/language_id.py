@@ -26,8 +26,9 @@ CELLS = 1 << 14
 TRIGRAM_WEIGHT = 1 / 3
 # Rows that a host must hold to outweigh its suffix, and a suffix to outweigh the corpus.
 PRIOR_ROWS = 20.0
-# The share of rows from which a declared language gets a model.
-LEAST_SHARE = 0.001
+# The bytes of text from which a declared language gets a model, and how many get one at most.
+LEAST_BYTES = 5000
+MOST_LANGUAGES = 250
 # What is in none of the known languages, and its share before any evidence.
 UNKNOWN = "und"
 UNKNOWN_RATE = 0.001
@@ -68,9 +69,9 @@ def trigram_models(docs: DataFrame, languages: list[str]) -> np.ndarray:
     return np.log(np.vstack([counts / counts.sum(axis=1, keepdims=True), np.full(CELLS, 1 / CELLS)]))
 
 
-def with_text_evidence(rows: DataFrame, text: str, models: np.ndarray, column: str) -> DataFrame:
-    """``rows`` with the text replaced by its log likelihood in each model, an array."""
-    kept = [name for name in rows.columns if name != text]
+def with_text_evidence(rows: DataFrame, text: str, models: np.ndarray, column: str, keep_text: bool = False) -> DataFrame:
+    """``rows`` with the text's log likelihood in each model, an array, in place of the text or beside it."""
+    kept = [name for name in rows.columns if keep_text or name != text]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +86,7 @@ def with_text_evidence(rows: DataFrame, text: str, models: np.ndarray, column: s
                 lists = pa.ListArray.from_arrays(ends, found.ravel())
                 yield pa.RecordBatch.from_arrays([*(part.column(k) for k in kept), lists], names=[*kept, column])
 
-    return rows.mapInArrow(read, widened(rows.drop(text).schema, {column: "array<double>"}))
+    return rows.mapInArrow(read, widened(rows.select(*kept).schema, {column: "array<double>"}))
 
 
 def suffix_of(host: str) -> Column:
@@ -112,33 +113,43 @@ def identified(
     declared: str = "lang",
     host: str = "source",
     least: float = 0.5,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """``rows`` without the text, with ``language``, its ``probability`` and ``kept``.
+    """``rows`` with ``language``, its ``probability`` and ``kept``; with the text only if ``keep_text``.
 
     ``kept`` is false where the text is of no known language (``und``), has no
-    letters, or no language reaches the probability ``least``. Null or unknown
-    declarations and hosts say nothing. Repeated rows are judged each. Without
-    any declared language in the table every text is ``und``. Columns of the
-    added names are replaced.
+    letters, or no language reaches the probability ``least``. A language with
+    too little text for a model can't be told from the text: if no other language
+    fits, a text with letters keeps the one it declares, with a null probability.
+    Null declarations and hosts say nothing. Repeated rows are judged each.
+    Without any declared language in the table every text is ``und``. Columns of
+    the added names are replaced.
     """
     source = rows.drop("language", "probability", "kept")
-    named = source.where(F.col(declared).isNotNull())
-    least_rows = LEAST_SHARE * named.count()
-    languages = sorted(row[0] for row in named.groupBy(declared).count().where(F.col("count") >= least_rows).collect())
+    sizes = source.where(F.col(declared).isNotNull()).groupBy(declared).agg(F.sum(F.octet_length(text)).alias("__n"))
+    most = sizes.where(F.col("__n") >= LEAST_BYTES).orderBy(F.desc("__n"), declared).limit(MOST_LANGUAGES)
+    languages = sorted(row[0] for row in most.collect())
     models = trigram_models(
         source.select(F.col(text).alias("text"), F.col(declared).alias("declared")), languages
     )
     n = len(languages)
-    evidence = with_text_evidence(source.withColumn("__letters", F.col(text).rlike(r"\p{L}")), text, models, "__text")
+    lettered = source.withColumn("__letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    evidence = with_text_evidence(lettered, text, models, "__text")
     known = F.slice("__text", 1, n)
     looks = F.array_position("__text", F.array_max("__text")) - 1
+    rare = F.col("__letters") & F.col(declared).isNotNull() & ~F.col(declared).isin(languages)
+    if not languages:
+        judged = lettered if keep_text else lettered.drop(text)
+        return judged.withColumns(
+            {
+                "language": F.when(rare, F.col(declared)).otherwise(UNKNOWN),
+                "probability": F.when(~rare, F.lit(1.0)),
+                "kept": rare,
+            }
+        ).drop("__letters")
     seen = stored(
         evidence.withColumns({"__looks": F.when(F.col("__letters"), looks), "__suffix": suffix_of(host)})
     )
-    if not languages:
-        return seen.drop("__text", "__looks", "__suffix", "__letters").withColumns(
-            {"language": F.lit(UNKNOWN), "probability": F.lit(1.0), "kept": F.lit(False)}
-        )
 
     # Rows that look like each language, by what they declare: the driver holds one row per language.
     table = np.full((n, n), 0.5)
@@ -157,7 +168,8 @@ def identified(
         .join(by_suffix, "__suffix")
         .select(F.col(host).alias("__host"), smoothed(F.col("__n"), F.col("__above")).alias("__prior"))
     )
-    joined = lookup_join(seen, by_host, F.col(host) == F.col("__host"), max_rows=HELD_HOSTS)
+    judged = with_text_evidence(lettered, text, models, "__text", keep_text=True) if keep_text else seen
+    joined = lookup_join(judged, by_host, F.col(host) == F.col("__host"), max_rows=HELD_HOSTS)
     heard = F.coalesce(F.try_element_at(said, F.col(declared)), silent)
     prior = F.transform(F.coalesce("__prior", rates), lambda x: F.ln(x))
     fused = F.zip_with(F.zip_with(known, heard, lambda a, b: a + b), prior, lambda a, b: a + b)
@@ -165,9 +177,16 @@ def identified(
     best = F.array_max("__fused")
     total = F.aggregate("__fused", F.lit(0.0), lambda a, x: a + F.exp(x - best))
     name = F.element_at(F.lit([*languages, UNKNOWN]), F.array_position("__fused", best).cast("int"))
+    clear = (F.col("language") != UNKNOWN) & (F.col("probability") >= least)
     return (
         joined.withColumn("__fused", fused)
         .withColumns({"language": name, "probability": 1 / total})
-        .withColumn("kept", F.coalesce("__letters", F.lit(False)) & (F.col("language") != UNKNOWN) & (F.col("probability") >= least))
-        .drop("__text", "__looks", "__suffix", "__letters", "__host", "__prior", "__fused")
+        .withColumns({"__clear": clear, "kept": F.col("__letters") & (clear | rare)})
+        .withColumns(
+            {
+                "language": F.when(rare & ~F.col("__clear"), F.col(declared)).otherwise(F.col("language")),
+                "probability": F.when(~rare | F.col("__clear"), F.col("probability")),
+            }
+        )
+        .drop("__text", "__looks", "__suffix", "__letters", "__host", "__prior", "__fused", "__clear")
     )

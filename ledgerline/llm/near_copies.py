@@ -18,12 +18,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.state import stored, widened
+from ledgerline.llm.state import numbered, stored, widened
 from ledgerline.llm.words import BASE, chunks, mix, read_texts
 
 # Each size band reaches to this multiple of its start.
@@ -85,7 +84,7 @@ def entries(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndar
         size = np.bincount(segment, minlength=plan.segments)
         own = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64(band << 32))
         least = 2 if plan.deletions else 1
-        found = (sums ^ own)[size >= least]
+        found = (sums ^ own)[size >= 1]  # one n-gram may be what a deletion leaves of two
         if plan.deletions:
             many = size[segment] >= least
             found = np.concatenate([found, (sums[segment] - codes)[many] ^ own[segment][many]])
@@ -265,22 +264,6 @@ def in_blocks(groups: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select("set", "row", pairs.alias("blocks"))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``__row``, which names the same row in every read, however the files are split.
-
-    Rows of Parquet files are named by file and place in it. Others, and rows made
-    of one stored row, are numbered once and stored.
-    """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
-    try:
-        rows = docs.withColumn("__row", place)
-    except AnalysisException:
-        rows = None
-    if rows is None or not rows.groupBy("__row").count().where("count > 1").isEmpty():
-        rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
-    return rows
-
-
 def linked_rows(rows: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """``__row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``first`` of all ``numbered`` rows.
 

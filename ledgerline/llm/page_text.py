@@ -39,15 +39,20 @@ FURNITURE = frozenset(
 )
 # Elements that end an open element of the same kind.
 CLOSED_BY_NEXT = frozenset("p li td th tr dt dd option".split())
+# What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
 
 class Node:
-    """A block element: its pieces of text and child elements in order, and totals below it."""
+    """A block element: its pieces of text and child elements in order, and totals below it.
 
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density")
+    ``left_out``: it or an element around it is page furniture.
+    """
+
+    __slots__ = ("tag", "parent", "left_out", "content", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
+        self.tag, self.parent, self.left_out = tag, parent, left_out
         self.content: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -63,56 +68,70 @@ class Node:
 
 
 class PageReader(HTMLParser):
-    """Builds the tree of block elements, without page furniture and markup."""
+    """Builds the tree of block elements, without page furniture and markup.
+
+    Furniture is followed like all else, so that it ends where its markup does,
+    but stays out of the tree.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("body", None)
         self.order = [self.root]
-        self.skipped: list[str] = []
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag not in VOID and tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
+        if self.node.tag == "head" and tag not in IN_HEAD:
+            self._close("head")
+        if tag == "body":
+            self.node = self.root
         if tag in VOID:
-            self.node.tags += 1
-            if tag in ("br", "hr"):
-                self.node.content.append(" ")
+            if not self.node.left_out:
+                self.node.tags += 1
+                if tag in ("br", "hr"):
+                    self.node.content.append(" ")
             return
-        if tag in CLOSED_BY_NEXT or tag not in INLINE and self.node.tag == "p":
-            self._close("p" if self.node.tag == "p" else tag)
-        if tag not in ("html", "body", "main") and self._is_furniture(tag, attrs):
-            self.skipped.append(tag)
+        if tag not in INLINE and self._in_paragraph():
+            self._close("p")
+        if tag in CLOSED_BY_NEXT:
+            self._close(tag)
+        if tag in ("html", "body"):
+            return
+        if self.node.left_out or tag != "main" and self._is_furniture(tag, attrs):
+            self.node = Node(tag, self.node, left_out=True)
         elif tag in INLINE:
             self.node.tags += 1
             if tag == "a":
                 self.links += 1
                 self.node.link_tags += 1
-        elif tag not in ("html", "body"):
+        else:
             child = Node(tag, self.node)
             self.node.content.append(child)
             self.order.append(child)
             self.node = child
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
+        if tag not in INLINE or self.node.left_out:
+            self._close(tag)
         elif tag == "a":
             self.links = max(self.links - 1, 0)
-        elif tag not in INLINE:
-            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.node.tag == "head" and data.strip():
+            self._close("head")
+        if not self.node.left_out:
             self.node.content.append(data)
             n = len(data.strip())
             self.node.chars += n
             self.node.link_chars += n if self.links else 0
 
+    def _in_paragraph(self) -> bool:
+        """Whether a paragraph is open that a new block ends."""
+        node = self.node
+        while node.tag in INLINE and node.parent:
+            node = node.parent
+        return node.tag == "p"
+
     def _close(self, tag: str) -> None:
         """Leave the innermost open ``tag``, if there is one before the element that bounds it."""
         for node in self.node.path():
@@ -123,12 +142,14 @@ class PageReader(HTMLParser):
                 return
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and all(x.tag != "article" for x in self.node.path()):
+        in_article = tag in ("header", "article") and any(x.tag == "article" for x in self.node.path())
+        if tag in SKIPPED or tag == "header" and not in_article:
             return True
+        is_article = tag == "article" and not in_article  # one inside another may be a comment
         for name, value in attrs:
             if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
                 return True
-            if name in ("class", "id", "role") and value:
+            if name in ("class", "id", "role") and value and not is_article:
                 words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
                 if not FURNITURE.isdisjoint(words):
                     return True

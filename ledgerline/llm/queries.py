@@ -57,7 +57,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and the verdict of the divergence rules."""
     docs = read_table(spark, tables_dir, "documents")
     references = divergence_rules.language_references(docs)
-    return divergence_rules.divergence_verdicts(docs.select("doc_id", "text"), references).drop("text")
+    docs = docs.select("doc_id", "text", "lang")
+    return divergence_rules.divergence_verdicts(docs, references, language="lang").drop("text", "lang")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import class_model, decontaminate, divergence_rules, language_id, packing, quality_model
-from ledgerline.llm.near_copies import linked_documents, without_near_copies
+from ledgerline.llm.near_copies import entries, linked_documents, without_near_copies
 from ledgerline.llm.page_text import main_text, with_main_text
 from ledgerline.llm.url_filter import Rule, filtered_urls
 
@@ -61,6 +61,21 @@ def test_base_counts(odd):
     assert not kept[46] and not kept[47] and not kept[41]
 
 
+def test_poor_texts_are_not_their_own_reference(spark):
+    # Made-up texts: prose of one language, shouted keywords with a language of their own each, and a clean text of a rare one.
+    random = np.random.default_rng(3)
+    rows = [(i, " ".join(random.choice(WORDS, 200)), "en") for i in range(60)]
+    rows += [(100 + i, " ".join(f"{w.upper()}!!" for w in random.choice(WORDS, 200)), f"x{i}") for i in range(20)]
+    docs = spark.createDataFrame([*rows, (200, " ".join(random.choice(GERMAN, 200)), "de")], "doc_id long, text string, lang string")
+    references = divergence_rules.language_references(docs)
+    assert references.names == ["en"]
+    found = {r["doc_id"]: r for r in divergence_rules.divergence_verdicts(docs, references, language="lang").collect()}
+    assert all(found[i]["kept"] for i in range(60)) and found[200]["kept"]
+    assert not any(found[100 + i]["kept"] or found[100 + i]["base_failed"] for i in range(20))
+    few = divergence_rules.language_references(docs, least_texts=1, least_words=1, most=3)
+    assert len(few.names) == 3 and "en" in few.names
+
+
 def test_divergence_rules_without_rows(odd):
     none = odd.where("false")
     references = divergence_rules.language_references(none)
@@ -155,6 +170,30 @@ def test_languages(odd):
     assert language_id.identified(odd.where("false")).count() == 0
 
 
+def test_texts_of_rare_languages_are_kept(odd, spark):
+    french = "les enfants jouent dans le jardin pendant que leurs parents préparent un bon repas"
+    added = [(500, french, "fr"), (501, french + " pour tous", "fr"), (502, "12 34", "fr"), (503, GERMAN[0] * 9, None)]
+    added = spark.createDataFrame(added, "doc_id long, text string, lang string").withColumn("source", F.lit("a.fr"))
+    docs = odd.select("doc_id", "text", "lang", "source").union(added)
+    found = {r["doc_id"]: r for r in language_id.identified(docs).collect()}
+    assert found[500]["kept"] and found[501]["kept"] and not found[502]["kept"]
+    alone = {r["doc_id"]: r for r in language_id.identified(added, keep_text=True).collect()}
+    assert (alone[500]["language"], alone[500]["kept"], alone[500]["text"]) == ("fr", True, french)
+    assert (alone[502]["kept"], alone[503]["language"], alone[503]["kept"]) == (False, "und", False)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_small_sets_share_enough_index_entries(percent):
+    random = np.random.default_rng(5)
+    for _ in range(20_000):
+        union = random.integers(1, 1 << 62, random.integers(2, 40)).astype(np.uint64)
+        apart = random.integers(0, len(union) * (100 - percent) // 100 + 1)
+        cut = random.integers(0, apart + 1)
+        a, b = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[apart:]]))
+        left, right = ({band: (spare, set(x.tolist())) for band, spare, x in entries(s, percent)} for s in (a, b))
+        assert any(len(left[k][1] & right[k][1]) >= max(left[k][0], right[k][0]) for k in left.keys() & right.keys())
+
+
 def test_links_match_brute_force(odd, spark):
     base = prose(WORDS, 400, 9).split()
     near = []
@@ -203,6 +242,18 @@ def test_benchmark_passages(odd, spark):
     assert decontaminate.copied_passages(docs, "text", items.where("false"), "item_id", "text").count() == 0
 
 
+def test_short_benchmark_passages_must_be_copied_as_they_are(spark):
+    # Made-up texts: id 1 has the passage, 2 has it inside longer words, 3 with an edit.
+    texts = [(1, "So: Seven  green owls! Yes"), (2, "eleventy-seven green owlsy"), (3, "seven grean owls"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(5, "seven green owls"), (6, "owls")], "item_id long, text string")
+    found = decontaminate.copied_passages(docs, "text", items, "item_id", "text").collect()
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(1, 5, 0)]
+    assert decontaminate.copied_passages(docs, "text", items, "item_id", "text", least_bytes=40).count() == 0
+    left = decontaminate.without_passages(docs, "text", items, "text")
+    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {2, 3, 4}
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="has-sidebar">
       <header>Site</header><nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies</div>
@@ -216,6 +267,26 @@ def test_main_text(spark):
     assert found == {1: expected, 2: "", 3: "", 4: "", 5: "plain text"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>{0}</p></body></html>",
+        "<html><head><style>p {{}}</style><p>{0}</html>",
+        "<head><title>T</title>{0}",
+        '<body><article class="post comments-open"><p>{0}</p></article><footer>End</footer></body>',
+        '<body><div><p class=ad>Buy <b>now<p>{0}</div></body>',
+        '<body><div><p class=ad>Buy</div><div><p>{0}</div></body>',
+        '<body><ul><li class=share>Share<ul><li>this</ul><li>{0}</ul>',
+        '<body><div><span class="ad">Buy <span>now</span> or never</span>{0}</div>',
+        '<body><article><p>{0}</p><article class="comment"><p>Nice!</p></article></article>',
+        '<body><main class="sidebar-left"><p>{0}</p></main><nav><ul><li><a href=/>Home</nav>',
+    ],
+)
+def test_articles_are_whole_where_end_tags_are_left_out(page):
+    article = "The first words of an article that goes on for long enough to be the main text of its page."
+    assert main_text(page.format(article)) == article
+
+
 def test_packed_tokens_restore_every_text(odd):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
