@@ -9,6 +9,7 @@ Examples::
     python -m ledgerline.cli load-files --input s3a://landed/ --root s3a://loads/ [--day 20240101]
     python -m ledgerline.cli publish --root s3a://loads/ --table credit.cleansed
     python -m ledgerline.cli roll-back --root s3a://loads/ --loadid 7
+    python -m ledgerline.cli compact-ledger --root s3a://loads/
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 from .plans import loads
 from .plans.cleanse_jobs import run_cleanse
 from .plans.landed_files import load_files, read_files
+from .plans.ledger_store import compact_ledger
 from .sources.catalog import query_table
 from .sources.files import read_records
 
@@ -67,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("roll-back", help="remove one load's rows and reset its ledger entry")
     r.add_argument("--root", required=True)
     r.add_argument("--loadid", type=int, required=True)
+
+    k = sub.add_parser("compact-ledger", help="rewrite the ledger with one file per day")
+    k.add_argument("--root", required=True)
     return p
 
 
@@ -92,6 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         query_table(spark, args.table).show()
     elif args.command == "roll-back":
         loads.roll_back_load(spark, args.root, args.loadid, loads.read_stage_schema_from_files(spark, args.root))
+    elif args.command == "compact-ledger":
+        compact_ledger(spark, args.root)
     return 0
 
 

@@ -25,7 +25,7 @@ def next_load_id(ledger: DataFrame) -> DataFrame:
     """One row: the largest load id plus one, or 1 for an empty ledger.
 
     Gaps below the maximum are never reused. A missing ledger is read as an
-    empty one (see ``plans.loads.read_ledger``).
+    empty one (see ``plans.ledger_store.read_ledger``).
     """
     return ledger.agg(
         (F.coalesce(F.max("loadid"), F.lit(0)) + 1).cast("bigint").alias("next_loadid")

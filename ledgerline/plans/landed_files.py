@@ -24,19 +24,17 @@ from ..operators.records import latest_per_key
 from ..schema import LEDGER_COLUMNS, RECORD_COLUMNS
 from ..sources.files import read_or_empty
 from ..sources.text import path_below
+from .ledger_store import overwrite_partitions, read_ledger, write_entries
 from .loads import (
     FINAL_PARTITIONS,
     Step,
     _noop,
-    _overwrite_partitions,
     cleanse_outcome,
     complete_loads,
     finalize_load,
-    read_ledger,
     read_set_aside,
     stage_load,
     staged_schema,
-    write_entries,
 )
 
 MALFORMED = "malformed"
@@ -146,7 +144,7 @@ def load_files(
         before = ledger_current_state(read_ledger(spark, root).join(loads, "loadid", "left_semi"))
         write_entries(reset_ledger_entry(before, F.col("loadid")), root)
         on_step("reset")
-        _overwrite_partitions(due.select(*FILES_SCHEMA.fieldNames()), f"{root.rstrip('/')}/files", list(FINAL_PARTITIONS))
+        overwrite_partitions(due.select(*FILES_SCHEMA.fieldNames()), f"{root.rstrip('/')}/files", list(FINAL_PARTITIONS))
         on_step("listed")
         wanted = due.select("Path", "Delivery_id", F.col("loadid").alias("Load_id"), F.col("dt").alias("Load_day"))
         current = files.drop("Delivered_at").join(broadcast_if_small(wanted), ["Path", "Delivery_id"]).drop("Delivery_id")

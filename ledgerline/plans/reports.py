@@ -15,7 +15,9 @@ from ..operators import listing as S
 from ..operators import records as R
 from ..operators import reports as Q
 from ..operators.cleanse import cleanse_credit as cleanse_rows
+from ..operators.bands import rising_bands
 from ..operators.cleanse import quarantine_dropped
+from ..operators.history import CONTENT_COLUMNS
 from ..sources.tables import read_placed, read_table, scratch_dir, table_path
 
 
@@ -163,6 +165,21 @@ def risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_score(spark.read.parquet(f"{work}/records"), f"{work}/model")
 
 
+def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bands of credit amounts whose bad rate only rises, over the current cleansed records with a label."""
+    rows = applications(spark, tables_dir).select("Record_id", "Load_id", *CONTENT_COLUMNS, "Received_at")
+    current = cleanse_rows(R.latest_per_key(rows, "Record_id", [F.col("Load_id"), F.col("Received_at")]))
+    labelled = current.where(F.col("Risk").isin(1, 2)).withColumn("bad", F.col("Risk") == 2)
+    return rising_bands(labelled, "Credit_amount", "bad").select(
+        "band",
+        F.col("low").alias("amount_from"),
+        F.col("high").alias("amount_to"),
+        F.col("rows").alias("records"),
+        F.col("marked").alias("bad_records"),
+        (F.col("marked") / F.col("rows")).alias("bad_rate"),
+    )
+
+
 def preview_cleansed(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` cleansed rows by record id, load id and receipt time."""
     order = [
