@@ -57,8 +57,13 @@ def csv_scan(
 
 
 # Extra options for writing: keep white space at the ends of values, so text
-# such as " NULL" reads back exactly and the cleanse treats it the same way.
-CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# such as " NULL" reads back exactly and the cleanse treats it the same way. A file
+# with line breaks in its values is read by one task, so files hold only so many rows.
+CSV_WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "200000",
+}
 
 
 def csv_append(df: DataFrame, path: str) -> None:

@@ -151,3 +151,11 @@ def test_stamp_load_date(spark):
     assert (row["dt"], row["loaddate"]) == ("20240201", "01-02-2024")
     row = stamp_load_date(df, "20231231").first()
     assert (row["dt"], row["loaddate"]) == ("20231231", "31-12-2023")
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, workdir):
+    rows = spark.range(450_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    csv_append(rows, f"{workdir}/csv")
+    found = csv_scan(spark, f"{workdir}/csv", rows.schema, multiline=True)
+    sizes = [r["count"] for r in found.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 450_000 and max(sizes) <= 200_000
