@@ -6,6 +6,8 @@ one file; every task writes its own part files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +73,16 @@ def csv_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each partition brought together, to be written in that layout.
+
+    A writing task sorts its rows by partition. Here tasks get about equal shares, large
+    partitions being split, so what one sorts doesn't grow with the input files, and a
+    partition gets as few files as its size needs.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def parquet_append_partitioned(
     df: DataFrame, root: str, partition_by: str | list[str] = "dt"
 ) -> None:
@@ -79,7 +91,7 @@ def parquet_append_partitioned(
     Existing files are never replaced, so earlier appends stay.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    df.write.mode("append").partitionBy(*cols).parquet(root)
+    by_partition(df, cols).write.mode("append").partitionBy(*cols).parquet(root)
 
 
 def parquet_dated_append(df: DataFrame, root: str, day, column: str = "dt") -> None:

@@ -159,3 +159,15 @@ def test_csv_files_stay_small_enough_for_one_task(spark, workdir):
     found = csv_scan(spark, f"{workdir}/csv", rows.schema, multiline=True)
     sizes = [r["count"] for r in found.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 450_000 and max(sizes) <= 200_000
+
+
+def _scattered(spark):
+    """Rows of two days, both in each of eight tasks."""
+    return spark.range(0, 400, 1, 8).select("id", F.concat(F.lit("2024010"), F.col("id") % 2 + 1).alias("dt"))
+
+
+def test_append_brings_the_rows_of_a_day_together(spark, workdir):
+    parquet_append_partitioned(_scattered(spark), workdir, "dt")
+    back = spark.read.parquet(workdir)
+    assert len(back.inputFiles()) == 2
+    assert back.count() == 400
