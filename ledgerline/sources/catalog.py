@@ -8,6 +8,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .files import by_partition
+
 # Partitions changed by one statement.
 PARTITIONS_AT_ONCE = 1000
 
@@ -115,10 +117,8 @@ def publish(
 
     Returns the table read by name, with columns in ``df``'s order.
     """
-    writer = df.write.mode("append").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    rows = by_partition(df, partition_by) if partition_by else df
+    rows.write.mode("append").format("parquet").partitionBy(*partition_by).save(path)
     register_table(spark, name, path, df.schema, partition_by, "parquet", database_location)
     return spark.table(name).select(*df.columns)
 

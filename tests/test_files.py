@@ -171,3 +171,9 @@ def test_append_brings_the_rows_of_a_day_together(spark, workdir):
     back = spark.read.parquet(workdir)
     assert len(back.inputFiles()) == 2
     assert back.count() == 400
+
+
+def test_publish_brings_the_rows_of_a_partition_together(spark, workdir):
+    table = catalog.publish(spark, _scattered(spark), f"{workdir}/days", f"days_{os.path.basename(workdir)[4:].lower()}", ["dt"])
+    assert len(table.inputFiles()) == 2
+    assert table.count() == 400
