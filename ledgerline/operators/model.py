@@ -45,6 +45,8 @@ NUMERIC_FEATURES = (
     "Existing_credits",
     "Dependents",
 )
+# Training rows that a task of the regression holds at once, about.
+ROWS_PER_TASK = 250_000
 
 
 def model_features(cleansed: DataFrame, max_age: float = 120.0, max_duration: float = 240.0) -> DataFrame:
@@ -67,7 +69,7 @@ def model_features(cleansed: DataFrame, max_age: float = 120.0, max_duration: fl
     )
 
 
-def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
+def feature_pipeline() -> Pipeline:
     cats = list(CATEGORICAL_FEATURES)
     nums = [f"num_{c}" for c in NUMERIC_FEATURES]
     indexer = StringIndexer(
@@ -83,11 +85,19 @@ def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
         inputCols=[f"oh_{c}" for c in cats] + [f"imp_{c}" for c in nums] + [f"miss_{c}" for c in nums],
         outputCol="features",
     )
-    model = LogisticRegression(
+    return Pipeline(stages=[indexer, encoder, imputer, assembler])
+
+
+def risk_regression(reg_param: float = 0.01) -> LogisticRegression:
+    return LogisticRegression(
         featuresCol="features", labelCol="bad", regParam=reg_param, elasticNetParam=0.0,
         standardization=True, maxIter=30,
     )
-    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
+
+
+def in_even_parts(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, dealt out so that no task gets many more than ``ROWS_PER_TASK``."""
+    return rows.repartition(max(-(-count // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _with_missing_flags(df: DataFrame) -> DataFrame:
@@ -97,8 +107,15 @@ def _with_missing_flags(df: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(train: DataFrame) -> PipelineModel:
-    """Fit the pipeline on labelled cleansed rows."""
-    return risk_pipeline().fit(_with_missing_flags(model_features(train)))
+    """Fit the features and the regression on labelled cleansed rows.
+
+    The regression keeps each part's features in memory, where they take far more
+    room than the stored records, so its parts don't follow the files.
+    """
+    rows = _with_missing_flags(model_features(train))
+    features = feature_pipeline().fit(rows)
+    examples = in_even_parts(features.transform(rows).select("features", "bad"), train.count())
+    return PipelineModel([*features.stages, risk_regression().fit(examples)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

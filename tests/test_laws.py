@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from ledgerline.operators import model
 from ledgerline.operators import reports as Q
 from ledgerline.operators.cleanse import cleanse_credit
 from ledgerline.operators.records import dedupe_records
@@ -114,6 +115,13 @@ def test_top_customers_match_brute_force(spark, apps):
     assert [r["Customer_id"] for r in got] == [r["Customer_id"] for r in rows[:20]]
 
 
+def test_training_tasks_hold_few_rows_whatever_the_files(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 50)
+    parts = model.in_even_parts(spark.range(5000).coalesce(1), 5000)
+    held = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 5000 and max(held) <= 60
+
+
 def test_risk_model_beats_the_quality_bar(spark, data_dir, apps):
     scored = reports.risk_model(spark, f"{data_dir}/sf0.01")
     current = dedupe_records(apps).select("Record_id", "Risk")
