@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerline.llm import class_model, decontaminate, divergence_rules, languag
 from ledgerline.llm.near_copies import entries, linked_documents, without_near_copies
 from ledgerline.llm.page_text import main_text, with_main_text
 from ledgerline.llm.url_filter import Rule, filtered_urls
+from ledgerline.llm.words import read_texts
 
 WORDS = "the of and to in that was for on with as his they be at one have this from or had by hot but some".split()
 GERMAN = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden".split()
@@ -342,3 +345,16 @@ def test_near_copies_are_dropped_however_files_are_split(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     twice = docs.withColumn("part", F.explode(F.array(F.lit(1), F.lit(2))))
     assert without_near_copies(twice).count() == len(expected)
+
+
+def test_held_words_take_few_bytes_each():
+    pytest.importorskip("tokenizers")
+    encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = read_texts(pa.array([" ".join(f"w{i}" for i in range(50_000))]))
+    encoder.encode(texts)  # tables that all encoders share are made here
+    encoder.clear()
+    tracemalloc.start()
+    encoder.encode(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 80 * 50_000
