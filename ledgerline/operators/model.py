@@ -8,6 +8,7 @@ aggregate passes, and the regression trains with tree-aggregated gradients.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -115,7 +116,11 @@ def fit_risk_model(train: DataFrame) -> PipelineModel:
     rows = _with_missing_flags(model_features(train))
     features = feature_pipeline().fit(rows)
     examples = in_even_parts(features.transform(rows).select("features", "bad"), train.count())
-    return PipelineModel([*features.stages, risk_regression().fit(examples)])
+    # The regression reads its examples twice and then keeps its own copy in memory.
+    examples.persist(StorageLevel.DISK_ONLY)
+    regression = risk_regression().fit(examples)
+    examples.unpersist()
+    return PipelineModel([*features.stages, regression])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
