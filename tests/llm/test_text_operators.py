@@ -154,6 +154,21 @@ def test_pairs_of_classes_are_counted_alike_in_both_ways(odd, spark, most):
     assert (class_model.between_counts(found) == between).all()
 
 
+def test_stored_runs_and_counts_take_few_bytes(odd, spark):
+    counts = class_model.token_counts(odd.withColumn("training", F.lit(True))).checkpoint()
+    held, _ = class_model.held_counts(counts)
+    sent = spark.sparkContext.broadcast(held)
+    runs = class_model.word_runs(odd, sent)
+    classes = counts.select("word", F.when(F.col("word") == int(class_model.END), 47).otherwise(0).alias("class"))
+    found = class_model.neighbour_counts(runs, sent, np.arange(len(held)), classes, 1)
+
+    def stored_bytes(rows):
+        return sum(len(pa.array([value]).buffers()[-1]) for row in rows.collect() for value in row if value is not None)
+
+    assert stored_bytes(runs) < 2 * counts.agg(F.sum("n")).first()[0]
+    assert stored_bytes(found.select("word", "cell", "n")) < 12 * counts.count() + 500
+
+
 def test_words_held_by_every_task_are_those_seen_most(spark):
     counts = spark.createDataFrame(
         [(int(class_model.END), 9, 8), *((i, 100 - i, 50) for i in range(1, 60))], "word long, seen long, n long"
