@@ -330,6 +330,23 @@ def test_packed_tokens_restore_every_text(odd):
     assert max(end.values()) <= 4096
 
 
+def test_packing_holds_a_bounded_number_of_ids_at_once(spark, monkeypatch):
+    sizes = [4096, 1, 4095, *range(1, 3000, 7), *[4096] * 30]
+    rows = [(i, n, b"\0" * 4 * n) for i, n in enumerate(sizes)]
+    batches = [pa.RecordBatch.from_pylist([{"row": i, "length": n} for i, n, _ in part]) for part in (rows[:5], rows[5:])]
+    shares = [pa.Table.from_batches(share) for share in packing.shares(iter(batches), "length", 50_000)]
+    assert [i for share in shares for i in share["row"].to_pylist()] == list(range(len(sizes)))
+    assert max(sum(share["length"].to_pylist()) for share in shares) < 50_000 + 4096
+    assert len(shares) <= sum(sizes) // 40_000 + 1
+    monkeypatch.setattr(packing.shares, "__defaults__", (50_000,))
+    pieces = spark.createDataFrame(rows, "row long, length long, ids binary").coalesce(1).checkpoint()
+    end = Counter()
+    for piece in sorted(packing.packed_pieces(pieces).collect(), key=lambda p: (p["sequence_id"], p["offset"])):
+        assert piece["offset"] == end[piece["sequence_id"]]
+        end[piece["sequence_id"]] += piece["length"]
+    assert sum(end.values()) == sum(sizes) and max(end.values()) <= 4096
+
+
 def test_url_rules_and_models(spark):
     rules = [Rule("org", "/", "allow"), Rule("spam.org", "/a/", "block")]
     rows = [(i, f"http://{'www.' if i % 3 else ''}good{i}.org/news/{i}?x") for i in range(200)]
