@@ -80,6 +80,15 @@ def test_stream_dedupe_keeps_first_arrival(spark, records, workdir):
     assert wrong.count() == 0
 
 
+def test_stream_dedupe_writes_state_without_looking_it_up_again(spark, records, workdir):
+    records.write.parquet(f"{workdir}/lookups/landing")
+    query = start_stream_dedupe(spark, *(f"{workdir}/lookups/{name}" for name in ("landing", "out", "cp")))
+    query.awaitTermination()
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert metrics["rocksdbPutCount"] == records.select("Record_id").distinct().count()
+    assert metrics["rocksdbGetCount"] == 0
+
+
 def test_first_arrival_does_not_depend_on_batches(spark, records, workdir):
     loads = [row[0] for row in records.select("Load_id").distinct().collect()]
     land(records.repartition(3), f"{workdir}/many/landing", loads)
